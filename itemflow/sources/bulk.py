@@ -42,12 +42,7 @@ def _relative_name(path: Column, folder: str) -> Column:
 
 def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load documents in a folder tree, one row per file read whole."""
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
-        .select("value", "_metadata")
-    )
+    raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True).select("value", "_metadata")
     return raw.select(
         _relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
