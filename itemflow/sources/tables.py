@@ -25,7 +25,12 @@ def read_stream_table(
     The stream source watches ``data_dir`` and keeps only the table's files, so a
     table held in one file and a table that grows by new files both stream.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    from itemflow.sinks.snapshot import is_directory
+
+    table_path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_directory(spark, table_path):
+        return reader.parquet(table_path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
