@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.schema import ITEM_COLUMNS, ITEM_OUT_COLUMNS, KEY
+from itemflow.session import shared_root
 
 UPDATED_ASC = "updated_asc"
 UPDATED_DESC = "updated_desc"
@@ -38,11 +39,23 @@ def order_columns(mode: str, key: str = KEY) -> list[Column]:
     return [main, F.col(key).asc_nulls_first()]
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
-    """Rows in ``order`` with a 1-based ``pos``; without an order, in scan order."""
-    ordered = df.orderBy(*order) if order else df
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
+def with_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Rows in ``order`` with a 1-based ``pos``; without an order, in scan order.
+
+    The sorted rows, tagged with their partition and index, are checkpointed
+    to the shared checkpoint folder before counting. Counting and numbering
+    then read the same stored partitions: two separate sorts of the input
+    need not split it at the same bounds, and the stored copy also survives
+    a lost executor.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order) if order else df
+    tagged = (
+        ordered.withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
