@@ -63,11 +63,19 @@ def validate_items(bodies: DataFrame, body: str = "body") -> DataFrame:
     return checked.withColumns(values).drop("_parsed", body)
 
 
+def _keep(df: DataFrame, keep) -> DataFrame:
+    # Rows pass through a zero-or-one-row generator instead of a Filter: a
+    # Filter would be pushed below the projection that parses the body and
+    # parse every body once more for each reference to the parsed value.
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), keep)))
+
+
 def accepted(df: DataFrame) -> DataFrame:
-    """Rows whose ``errors`` array is empty."""
-    return df.where(F.size("errors") == 0)
+    """Rows whose ``errors`` array is empty; each body is parsed once."""
+    return _keep(df, lambda r: F.size(r["errors"]) == 0)
 
 
 def rejected(df: DataFrame) -> DataFrame:
-    """Rows with at least one error."""
-    return df.where(F.size("errors") > 0)
+    """Rows with at least one error; each body is parsed once."""
+    return _keep(df, lambda r: F.size(r["errors"]) > 0)
