@@ -53,10 +53,10 @@ def test_positions_over_many_partitions_are_a_permutation(spark):
     order = [F.col("updated_at").desc_nulls_last(), F.col("item_id").asc()]
     got = with_position(df, order).select("pos", "item_id").collect()
     pairs = sorted(((r.updated_at, r.item_id) for r in df.collect()), key=lambda t: t[1])
-    reference = [k for _, k in sorted(pairs, key=lambda t: t[0], reverse=True)]
+    expected = [k for _, k in sorted(pairs, key=lambda t: t[0], reverse=True)]
     by_pos = [r.item_id for r in sorted(got, key=lambda r: r.pos)]
     assert [r.pos for r in sorted(got, key=lambda r: r.pos)] == list(range(1, 20001))
-    assert by_pos == reference
+    assert by_pos == expected
 
 
 @pytest.mark.parametrize(
