@@ -63,7 +63,8 @@ def validate_items(bodies: DataFrame, body: str = "body") -> DataFrame:
     return checked.withColumns(values).drop("_parsed", body)
 
 
-def _keep(df: DataFrame, keep) -> DataFrame:
+def keep_rows(df: DataFrame, keep) -> DataFrame:
+    """Rows for which ``keep`` (a function of the row struct) holds, without a pushed-down Filter."""
     # Rows pass through a zero-or-one-row generator instead of a Filter: a
     # Filter would be pushed below the projection that parses the body and
     # parse every body once more for each reference to the parsed value.
@@ -73,9 +74,9 @@ def _keep(df: DataFrame, keep) -> DataFrame:
 
 def accepted(df: DataFrame) -> DataFrame:
     """Rows whose ``errors`` array is empty; each body is parsed once."""
-    return _keep(df, lambda r: F.size(r["errors"]) == 0)
+    return keep_rows(df, lambda r: F.size(r["errors"]) == 0)
 
 
 def rejected(df: DataFrame) -> DataFrame:
     """Rows with at least one error; each body is parsed once."""
-    return _keep(df, lambda r: F.size(r["errors"]) > 0)
+    return keep_rows(df, lambda r: F.size(r["errors"]) > 0)
