@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.llm.decontaminate import find_benchmark
 from itemflow.llm.language import fit_language, predict_language
 from itemflow.llm.pii import BASE_KINDS, find_personal_data
 from itemflow.llm.quality import COUNTS, fit_quality, judge_quality
@@ -80,3 +81,9 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("response.record_type").alias("record_type"),
         page("refers-to-page").alias("refers_to"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, whole or edited."""
+    found = find_benchmark(read_corpus(spark, data_dir).select("doc_id", "text"), read_corpus(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("overlaps"))
