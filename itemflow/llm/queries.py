@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.decontaminate import find_benchmark
 from itemflow.llm.language import fit_language, predict_language
+from itemflow.llm.language_model import fit_language_model, score_texts
 from itemflow.llm.pii import BASE_KINDS, find_personal_data
 from itemflow.llm.quality import COUNTS, fit_quality, judge_quality
 from itemflow.llm.storage import read_corpus
@@ -87,3 +88,14 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, whole or edited."""
     found = find_benchmark(read_corpus(spark, data_dir).select("doc_id", "text"), read_corpus(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.inline("overlaps"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is to a language model learnt from six sevenths of them."""
+    documents = read_corpus(spark, data_dir).select("doc_id", "text")
+    model, rare = fit_language_model(documents.where(fold(7) != 2))
+    scored = score_texts(documents, model, rare)
+    return scored.select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
