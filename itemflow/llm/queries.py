@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from itemflow.llm.decontaminate import find_benchmark
 from itemflow.llm.language import fit_language, predict_language
 from itemflow.llm.language_model import fit_language_model, score_texts
+from itemflow.llm.packing import pack_documents
 from itemflow.llm.pii import BASE_KINDS, find_personal_data
 from itemflow.llm.quality import COUNTS, fit_quality, judge_quality
 from itemflow.llm.storage import read_corpus
+from itemflow.llm.tokenize import tokenizer_path
 from itemflow.llm.urls import fit_urls, judge_urls, match_rule, url_host, url_path
 from itemflow.llm.warc import assemble_captures, read_records, write_captures
 from itemflow.session import new_run_dir
@@ -99,3 +101,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document goes in training sequences of 2,048 tokens."""
+    with open(tokenizer or tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    return pack_documents(read_corpus(spark, data_dir).select("doc_id", "text"), definition)
