@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.llm.decontaminate import find_benchmark
+from itemflow.llm.jaccard import near_duplicates
 from itemflow.llm.language import fit_language, predict_language
 from itemflow.llm.language_model import fit_language_model, score_texts
 from itemflow.llm.packing import pack_documents
@@ -108,3 +109,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     with open(tokenizer or tokenizer_path(), encoding="utf-8") as file:
         definition = file.read()
     return pack_documents(read_corpus(spark, data_dir).select("doc_id", "text"), definition)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates(read_corpus(spark, data_dir).select("doc_id", "text"))
