@@ -13,7 +13,8 @@ from itemflow.llm.packing import pack_documents
 from itemflow.llm.pii import BASE_KINDS, find_personal_data
 from itemflow.llm.quality import COUNTS, fit_quality, judge_quality
 from itemflow.llm.storage import read_corpus
-from itemflow.llm.tokenize import tokenizer_path
+from itemflow.llm.substrings import drop_repeated_bytes
+from itemflow.llm.tokenize import read_tokenizer
 from itemflow.llm.urls import fit_urls, judge_urls, match_rule, url_host, url_path
 from itemflow.llm.warc import assemble_captures, read_records, write_captures
 from itemflow.session import new_run_dir
@@ -106,11 +107,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where every document goes in training sequences of 2,048 tokens."""
-    with open(tokenizer or tokenizer_path(), encoding="utf-8") as file:
-        definition = file.read()
-    return pack_documents(read_corpus(spark, data_dir).select("doc_id", "text"), definition)
+    return pack_documents(read_corpus(spark, data_dir).select("doc_id", "text"), read_tokenizer(tokenizer))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of 200 bytes or more that also stands elsewhere."""
+    cut = drop_repeated_bytes(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,9 +19,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 MAX_CACHED = 1_500_000
 
 
-def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
-    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+def read_tokenizer(path: str | None = None) -> str:
+    """The JSON text of a tokenizer file; by default of that in the folder that ``TOKENIZER_DIR`` names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
 
 
 class WordTokenizer:
