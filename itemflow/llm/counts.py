@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Keys that a task holds before it ships them.
-HELD_KEYS = 4_000_000
+HELD_KEYS = 3_000_000
 BLOCKS_PER_PARTITION = 4
 
 

@@ -30,15 +30,20 @@ WORDS = 5
 MIN_PERCENT = 80
 # Cells of the table of counts; n-grams that share a cell are counted together.
 CELL_BITS = 22
+# Bytes that an n-gram is set back by in the common order, for each standard deviation of its cell.
+SETBACK = 8
 # Documents in one block of a matrix product, and n-grams in one slice of it.
-BLOCK_DOCUMENTS = 1_500
-SLICE_GRAMS = 4_096
+BLOCK_DOCUMENTS = 2_500
+SLICE_GRAMS = 2_048
+# Size of the table of sets that meet others, for each of them, up to the largest size.
+BITS_PER_NODE = 16
+MAX_TABLE_BYTES = 256 << 20
 # N-grams that a task holds before it ships them.
-HELD_GRAMS = 4_000_000
+HELD_GRAMS = 1_500_000
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text, text after text, and the index where each text's begin.
+def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, text after text, the index where each text's begin, and their bytes.
 
     A text with fewer words than an n-gram has its whole sequence as its only one.
     """
@@ -57,10 +62,12 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     grams = np.concatenate((grams, mix(np.concatenate([np.zeros(0, np.uint64), *whole]))))
     of = np.concatenate((of, short))
     order = np.lexsort((grams, of))
-    grams, of = grams[order], of[order]
+    letters = np.concatenate(([0], np.cumsum(ends - starts)))
+    sizes = np.concatenate((letters[at + WORDS] - letters[at], np.zeros(len(short), np.int64)))
+    grams, of, sizes = grams[order], of[order], sizes[order]
     fresh = np.ones(len(grams), bool)
     fresh[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
-    return grams[fresh], np.searchsorted(of[fresh], np.arange(len(texts) + 1))
+    return grams[fresh], np.searchsorted(of[fresh], np.arange(len(texts) + 1)), sizes[fresh]
 
 
 def set_ids(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -78,16 +85,16 @@ def cell_counts(documents: DataFrame) -> np.ndarray:
         table = np.zeros(cells, np.uint32)
         for batch in batches:
             for _, _, texts in chunks(batch.column("text")):
-                grams, _ = shingle_sets(texts)
+                grams, _, _ = shingle_sets(texts)
                 table += np.bincount((grams >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=cells).astype(np.uint32)
-        rows = [part.tobytes() for part in np.split(table, blocks)]
+        rows = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(table, blocks)]
         yield pa.record_batch([pa.array(np.arange(blocks, dtype=np.int32)), pa.array(rows, pa.binary())], ["block", "counts"])
 
     def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells // blocks, np.uint32)
         for table in tables:
             for row in table.column("counts"):
-                total += np.frombuffer(row.as_buffer(), np.uint32)
+                total += np.frombuffer(pa.decompress(row.as_buffer(), total.nbytes, "zstd"), np.uint32)
         yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
@@ -98,83 +105,140 @@ def cell_counts(documents: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def leading_grams(grams: np.ndarray, begins: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Which n-grams lead their text's set: as many as a similar set cannot all lack."""
+def leading_grams(grams: np.ndarray, begins: np.ndarray, letters: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which n-grams lead their text's set: as many as a similar set cannot all lack.
+
+    Long n-grams come first, for they hold rare words. Each standard deviation
+    that a cell's count lies above the usual sets an n-gram back by some bytes.
+    """
     sizes = np.diff(begins)
     of = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((grams, cells[grams >> np.uint64(64 - CELL_BITS)], of))
+    usual = cells.mean()
+    above = (cells[grams >> np.uint64(64 - CELL_BITS)] - usual) / np.sqrt(usual + 1)
+    order = np.lexsort((grams, SETBACK * np.maximum(np.floor(above), 0) - letters, of))
     lead = sizes - -(-MIN_PERCENT * sizes // 100) + 1
     leading = np.zeros(len(grams), bool)
     leading[order] = np.arange(len(grams)) - begins[:-1][of] < lead[of]
     return leading
 
 
-def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first node of each key, in order of the keys, and edges from the other nodes to it, each once."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    hub = np.repeat(nodes[heads], np.diff(np.append(heads, len(keys))))
-    apart = nodes != hub
-    pairs = np.unique(np.stack((nodes[apart], hub[apart]), axis=1), axis=0)
-    return heads, order[heads], pairs
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """A number for the size of a set; sets that may be similar are at most one class apart."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / MIN_PERCENT) + 1e-9).astype(np.uint8)
+
+
+def _chains(keys: np.ndarray, classes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges, each once, that connect the nodes of each key whose classes are next to each other.
+
+    Also returns the index of one node for every key and class, in order of the keys.
+    """
+    order = np.lexsort((nodes, classes, keys))
+    keys, classes, nodes = keys[order], classes[order].astype(np.int64), nodes[order]
+    same = keys[1:] == keys[:-1]
+    near = np.flatnonzero(same & (np.diff(classes) <= 1)) + 1
+    heads = np.flatnonzero(np.append(True, ~same | (np.diff(classes) != 0))) if len(keys) else np.zeros(0, np.int64)
+    # Within a class all nodes link to the first; the first one links to the first of the class before.
+    group = np.searchsorted(heads, near, side="right") - 1
+    target = np.where(heads[group] == near, heads[np.maximum(group - 1, 0)], heads[group])
+    pairs = np.stack((nodes[near], nodes[target]), axis=1)
+    return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0), order[heads]
 
 
 def candidate_edges(documents: DataFrame, cells: np.ndarray) -> DataFrame:
     """Edges ``a, b`` that connect all sets with a leading n-gram in common.
 
-    Every task first connects its own sets and passes on one for each n-gram,
-    so an n-gram that very many documents hold takes up no more than the others.
+    Every task first connects its own sets and passes on one for each n-gram and size,
+    so an n-gram that very many documents hold takes up little more than the others.
+    Sets of too different sizes are not connected.
     """
     spark = documents.sparkSession
     blocks = key_blocks(spark)
     shared = spark.sparkContext.broadcast(cells)
-    schema = "block int, keys binary, nodes binary"
+    names = ["block", "keys", "classes", "nodes"]
+    schema = "block int, keys binary, classes binary, nodes binary"
 
-    def ship(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        keys, nodes = np.concatenate(keys), np.concatenate(nodes)
-        _, first, pairs = _stars(keys, nodes)
-        keys, nodes = keys[first], nodes[first]
+    def ship(keys: list[np.ndarray], classes: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+        keys, classes, nodes = np.concatenate(keys), np.concatenate(classes), np.concatenate(nodes)
+        pairs, first = _chains(keys, classes, nodes)
+        keys, classes, nodes = keys[first], classes[first], nodes[first]
         cuts = np.searchsorted(block_of(keys, blocks), np.arange(blocks + 1))
         full = np.flatnonzero(np.diff(cuts))
-        columns = [
-            np.append(full, -1 - np.arange(1)).astype(np.int32),
-            [keys[cuts[b] : cuts[b + 1]].tobytes() for b in full] + [pairs[:, 0].tobytes()],
-            [nodes[cuts[b] : cuts[b + 1]].tobytes() for b in full] + [pairs[:, 1].tobytes()],
-        ]
-        return pa.record_batch([pa.array(columns[0]), *[pa.array(c, pa.binary()) for c in columns[1:]]], ["block", "keys", "nodes"])
+        rows = [(int(b), *(part[cuts[b] : cuts[b + 1]] for part in (keys, classes, nodes))) for b in full]
+        if len(pairs):
+            rows.append((-1 - int(pairs[0, 0] % blocks), pairs[:, 0], classes[:0], pairs[:, 1]))
+        columns = [pa.array([row[0] for row in rows], pa.int32())]
+        columns += [pa.array([row[i].tobytes() for row in rows], pa.binary()) for i in (1, 2, 3)]
+        return pa.record_batch(columns, names)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, size = [], [], 0
+        keys, classes, nodes, size = [], [], [], 0
         for batch in batches:
             for _, _, texts in chunks(batch.column("text")):
-                grams, begins = shingle_sets(texts)
-                leading = leading_grams(grams, begins, shared.value)
+                grams, begins, sizes = shingle_sets(texts)
+                leading = leading_grams(grams, begins, sizes, shared.value)
                 keys.append(grams[leading])
+                classes.append(np.repeat(size_class(np.diff(begins)), np.diff(begins))[leading])
                 nodes.append(np.repeat(set_ids(grams, begins), np.diff(begins))[leading])
                 size += len(keys[-1])
                 if size >= HELD_GRAMS:
-                    yield ship(keys, nodes)
-                    keys, nodes, size = [], [], 0
+                    yield ship(keys, classes, nodes)
+                    keys, classes, nodes, size = [], [], [], 0
         if size:
-            yield ship(keys, nodes)
+            yield ship(keys, classes, nodes)
 
     def connect(block: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in block["keys"]])
+        classes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in block["classes"]])
         nodes = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in block["nodes"]])
-        pairs = _stars(keys, nodes)[2]
+        # Edges that the tasks have found by themselves come under numbers below zero.
+        found = block["block"][0].as_py() < 0
+        pairs = np.stack((keys.view(np.int64), nodes), axis=1) if found else _chains(keys, classes, nodes)[0]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column("keys"), batch.column("nodes"), strict=True):
-                yield pa.record_batch(
-                    [pa.array(np.frombuffer(x.as_buffer(), np.int64)) for x in (a, b)], ["a", "b"]
-                )
+    return documents.select("text").mapInArrow(lead, schema).groupBy("block").applyInArrow(connect, "a long, b long")
 
-    packed = stored(documents.select("text").mapInArrow(lead, schema), "leading_grams")
-    across = packed.where("block >= 0").groupBy("block").applyInArrow(connect, "a long, b long")
-    return across.union(packed.where("block < 0").mapInArrow(unpack, "a long, b long"))
+
+def sets_in(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, text`` for the documents whose set is among ``nodes``, and possibly a few others.
+
+    A table of bits of bounded size tells most other documents apart before
+    their texts are shuffled. Each task gives one text for each set.
+    """
+    blocks = key_blocks(documents.sparkSession)
+    width = int(min(nodes.count() * BITS_PER_NODE // 8, MAX_TABLE_BYTES) // blocks + 64)
+
+    def mark(block: pa.Table) -> pa.Table:
+        on = np.zeros(width * 8, bool)
+        on[mix(block["node"].to_numpy().view(np.uint64)) % np.uint64(width * 8)] = True
+        bits = pa.array([np.packbits(on, bitorder="little").tobytes()], pa.binary())
+        return pa.table({"block": block["block"][:1], "bits": bits})
+
+    dealt = nodes.select("node", F.pmod("node", F.lit(blocks)).cast("int").alias("block"))
+    marked = dealt.groupBy("block").applyInArrow(mark, "block int, bits binary").toArrow()
+    table = np.zeros((blocks, width), np.uint8)
+    for block, row in zip(marked["block"].to_pylist(), marked["bits"], strict=True):
+        table[block] = np.frombuffer(row.as_buffer(), np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for start, stop, texts in chunks(batch.column("text")):
+                grams, begins, _ = shingle_sets(texts)
+                node = set_ids(grams, begins)
+                slot = mix(node.view(np.uint64)) % np.uint64(width * 8)
+                byte = shared.value[node % blocks, slot >> np.uint64(3)]
+                on = (byte >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                rows = []
+                for row in np.flatnonzero(on & (np.diff(begins) > 0)):
+                    if int(node[row]) not in seen:
+                        seen.add(int(node[row]))
+                        rows.append(row)
+                if rows:
+                    part = batch.column("text").slice(start, stop - start).take(pa.array(rows))
+                    yield pa.record_batch([pa.array(node[rows]), part], ["node", "text"])
+
+    return documents.select("text").mapInArrow(select, "node long, text string")
 
 
 def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -195,34 +259,36 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
         slice_ = np.zeros((n, SLICE_GRAMS), np.float32)
         slice_[of[low:high], number[low:high] % SLICE_GRAMS] = 1
         overlap += slice_ @ slice_.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    left, right = np.nonzero(np.triu(100 * overlap.astype(np.int64) >= MIN_PERCENT * union.astype(np.int64), 1))
     forest = Forest(n)
-    for a, b in zip(left.tolist(), right.tolist(), strict=True):
-        forest.join(a, b)
+    for a in range(n - 1):
+        own = overlap[a, a + 1 :].astype(np.int64)
+        similar = np.flatnonzero((100 + MIN_PERCENT) * own >= MIN_PERCENT * (sizes[a] + sizes[a + 1 :]))
+        for b in similar.tolist():
+            forest.join(a, a + 1 + b)
     roots = forest.roots()
     apart = np.flatnonzero(roots != np.arange(n))
     return np.stack((nodes[apart], nodes[roots[apart]]), axis=1)
 
 
 def _links(rows: DataFrame) -> DataFrame:
-    """Edges ``a, b`` of all blocks, given ``root, i, j, node, grams`` with each block's rows together."""
+    """Edges ``a, b`` of all blocks, given ``root, i, j, node, text`` with each block's rows together."""
 
     def solve(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         if len(held) > 1:
-            nodes = np.array([node for node, _ in held])
-            pairs = block_links(nodes, [np.frombuffer(g.as_buffer(), np.uint64) for _, g in held])
+            pairs = block_links(np.array([node for node, _ in held]), [grams for _, grams in held])
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, []
         for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "node")), strict=True)
-            for (*key, node), grams in zip(keys, batch.column("grams"), strict=True):
-                if key != block:
-                    yield from solve(held)
-                    block, held = key, []
-                held.append((node, grams))
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "node")), strict=True))
+            for start, stop, texts in chunks(batch.column("text")):
+                grams, begins, _ = shingle_sets(texts)
+                for k, (*key, node) in enumerate(rows[start:stop]):
+                    if key != block:
+                        yield from solve(held)
+                        block, held = key, []
+                    held.append((node, grams[begins[k] : begins[k + 1]]))
         yield from solve(held)
 
     return rows.mapInArrow(links, "a long, b long")
@@ -241,7 +307,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, texts in chunks(batch.column("text")):
-                grams, begins = shingle_sets(texts)
+                grams, begins, _ = shingle_sets(texts)
                 sizes = np.diff(begins)
                 ids = pa.array(set_ids(grams, begins), mask=sizes == 0)
                 yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), pa.array(sizes), ids], ["doc_id", "n_shingles", "node"])
@@ -252,23 +318,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
     blocks = stored(blocks.join(sizes, "root"), "candidate_blocks")
 
-    # One document stands for each set.
-    chosen = measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(blocks, "node")
-    rows = texts.join(stored(chosen, "chosen_documents"), "doc_id").dropDuplicates(["node"]).select("node", "root", "parts", "text")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop, part in chunks(batch.column("text")):
-                grams, begins = shingle_sets(part)
-                packed = [grams[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                columns = [batch.column(i).slice(start, stop - start) for i in range(3)]
-                yield pa.record_batch([*columns, pa.array(packed, pa.binary())], ["node", "root", "parts", "grams"])
-
-    full = rows.mapInArrow(sets, "node long, root long, parts int, grams binary")
+    full = sets_in(texts, blocks).join(blocks, "node").dropDuplicates(["node"])
     own = F.pmod(F.hash("node"), F.col("parts"))
     # A part meets itself and every other part once.
     full = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    full = full.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
+    full = full.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
     dealt = full.repartition(key_blocks(documents.sparkSession) // 4, "root", "i", "j").sortWithinPartitions("root", "i", "j")
     roots = connected(_links(dealt)).withColumnRenamed("root", "linked")
 

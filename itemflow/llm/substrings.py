@@ -29,10 +29,8 @@ BITS_PER_BYTE = 1 / 8
 MAX_TABLE_BYTES = 256 << 20
 KEY_BYTES = 6
 UPPER = np.uint64(2**64 - (1 << (64 - 8 * KEY_BYTES)))
-# Bytes of a window's hash that tell it from others with its anchor.
-WINDOW_BYTES = 5
-# Windows that a task holds before it ships them.
-HELD_WINDOWS = 4_000_000
+# Bytes of such windows that a task holds before it ships them.
+HELD_BYTES = 16_000_000
 
 
 def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +60,8 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     again = np.flatnonzero((hashes[window[:-1]] == least[:-1]) & ~fresh[1:])
     several = np.zeros(len(heads), bool)
     several[np.searchsorted(heads, again, side="right") - 1] = True
-    return least[heads], window[heads], np.diff(np.append(heads, len(window))), several
+    # The smallest hashes lie close together; mixed again, they spread over all blocks.
+    return mix(least[heads]), window[heads], np.diff(np.append(heads, len(window))), several
 
 
 def repeated_anchors(documents: DataFrame) -> np.ndarray:
@@ -111,26 +110,30 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     blocks = key_blocks(spark)
     table = spark.sparkContext.broadcast(repeated_anchors(documents))
-    names = ["block", "keys", "starts", "counts", "anchors", "twice", "windows"]
+    names = ["block", "keys", "starts", "counts", "anchors", "twice", "bytes"]
+    codec = "zstd"
     schema = "block int, " + ", ".join(f"{name} binary" for name in names[1:])
 
     def ship(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         keys, starts, counts, anchors, whole = (np.concatenate([part[i] for part in held]) for i in range(5))
-        windows = np.concatenate([part[5] for part in held])
+        data = np.concatenate([part[5] for part in held])
+        sizes = counts + WINDOW - 1
         order = np.lexsort((whole, block_of(anchors, blocks)))
         same = np.append(False, whole[order][1:] == whole[order][:-1])
         again, twice = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
         again[order] = same
         twice[order] = same | np.append(same[1:], False)
-        first = np.cumsum(counts) - counts
+        first = np.cumsum(sizes) - sizes
         sent = order[~again[order]]
         cuts = np.searchsorted(block_of(anchors[sent], blocks), np.arange(blocks + 1))
         for block in [-1, *np.flatnonzero(np.diff(cuts))]:
             rows = np.flatnonzero(twice) if block < 0 else sent[cuts[block] : cuts[block + 1]]
             if len(rows):
-                inner = windows[_spread(first[rows], counts[rows])] if block >= 0 else np.zeros((0, WINDOW_BYTES), np.uint8)
-                parts = (keys[rows], starts[rows], counts[rows], anchors[rows], twice[rows], inner)
-                yield pa.record_batch([pa.array([block], pa.int32()), *[pa.array([p.tobytes()], pa.binary()) for p in parts]], names)
+                # Settled runs need no text; one byte stands for it.
+                inner = data[_spread(first[rows], sizes[rows])] if block >= 0 else data[:1]
+                parts = [p.tobytes() for p in (keys[rows], starts[rows], counts[rows], anchors[rows], twice[rows])]
+                parts.append(pa.compress(inner.tobytes(), codec, asbytes=True))
+                yield pa.record_batch([pa.array([block], pa.int32()), *[pa.array([p], pa.binary()) for p in parts]], names)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -141,12 +144,11 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                 kept = several | _is_marked(anchors, table.value)
                 anchors, starts, counts = anchors[kept], starts[kept], counts[kept]
                 text = np.searchsorted(texts.offsets, starts, side="right") - 1
-                window = _spread(starts, counts)
-                hashes = texts.hashes(window, window + WINDOW).view(np.uint8).reshape(-1, 8)[:, 8 - WINDOW_BYTES :]
+                covered = texts.data[_spread(starts, counts + WINDOW - 1)]
                 whole = texts.hashes(starts, starts + counts + WINDOW - 1)
-                held.append((ids[row + text], starts - texts.offsets[text], counts, anchors, whole, hashes))
-                size += len(window)
-                if size >= HELD_WINDOWS:
+                held.append((ids[row + text], starts - texts.offsets[text], counts, anchors, whole, covered))
+                size += len(covered)
+                if size >= HELD_BYTES:
                     yield from ship(held)
                     held, size = [], 0
         if size:
@@ -156,16 +158,22 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         return pa.table({"key": keys, "start": starts, "stop": stops})
 
     def settle(block: pa.Table) -> pa.Table:
-        kinds = (np.int64, np.int64, np.int64, np.uint64, bool, np.uint8)
-        keys, starts, counts, anchors, twice, windows = (
+        kinds = (np.int64, np.int64, np.int64, np.uint64, bool)
+        keys, starts, counts, anchors, twice = (
             np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in block[name]])
-            for name, kind in zip(names[1:], kinds, strict=True)
+            for name, kind in zip(names[1:], kinds, strict=False)
         )
         if block["block"][0].as_py() < 0:
             return runs(keys, starts, starts + counts)
-        hashes = np.zeros((len(windows) // WINDOW_BYTES, 8), np.uint8)
-        hashes[:, :WINDOW_BYTES] = windows.reshape(-1, WINDOW_BYTES)
-        hashes = mix(hashes.view(np.uint64).ravel() ^ np.repeat(anchors, counts))
+        hashes, row = [np.zeros(0, np.uint64)], 0
+        for number, packed in zip(block["counts"], block["bytes"], strict=True):
+            own = counts[row : row + len(number.as_buffer()) // 8]
+            offsets = np.append(0, np.cumsum(own + WINDOW - 1))
+            data = np.frombuffer(pa.decompress(packed.as_buffer(), int(offsets[-1]), codec), np.uint8)
+            texts, window = Texts(data, offsets), _spread(offsets[:-1], own)
+            hashes.append(texts.hashes(window, window + WINDOW))
+            row += len(own)
+        hashes = np.concatenate(hashes)
         order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
         found = np.zeros(len(hashes), bool)

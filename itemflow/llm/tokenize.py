@@ -35,7 +35,7 @@ class WordTokenizer:
         # The text of a special token is ordinary text here.
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
 
     def _learn(self, texts: list[str], known: dict[str, bytes]) -> None:
         """Put the ids of each text into ``known``, piece by piece."""
@@ -50,32 +50,29 @@ class WordTokenizer:
         if len(self.words) + len(self.pieces) > MAX_CACHED:
             self.words.clear()
             self.pieces.clear()
-        split, whole = [], []
-        for text in texts:
-            # A space before a visible character always starts a piece, so the text may be cut there.
-            first, *rest = text.split(" ")
-            if "" in rest or any(map(str.isspace, map(_head, rest))):
-                whole.append(text)
-                split.append(None)
-            else:
-                split.append((first, rest))
-        firsts = [parts[0] for parts in split if parts]
-        fresh = {word for parts in split if parts for word in parts[1]}.difference(self.words)
+        split = [text.split(" ") for text in texts]
+        fresh = {word for first, *rest in split for word in rest}.difference(self.words)
+        # A space before a visible character always starts a piece, so the text may be cut there.
+        # The other spaces belong to a longer run: None stands for what follows them.
+        visible = [word for word in fresh if word and not word[0].isspace()]
+        self.words.update(dict.fromkeys(fresh))
         spaced: dict[str, bytes] = {}
-        self._learn([" " + word for word in fresh], spaced)
+        self._learn([" " + word for word in visible], spaced)
         self.words.update((word[1:], ids) for word, ids in spaced.items())
+        found: list[bytes | None] = []
+        for _, *rest in split:
+            try:
+                found.append(b"".join(map(self.words.__getitem__, rest)))
+            except TypeError:
+                found.append(None)
         alone: dict[str, bytes] = {}
-        self._learn(whole + firsts, alone)
+        self._learn([text if ids is None else parts[0] for text, parts, ids in zip(texts, split, found, strict=True)], alone)
         return [
-            alone[text] if parts is None else alone[parts[0]] + b"".join(map(self.words.__getitem__, parts[1]))
-            for text, parts in zip(texts, split, strict=True)
+            alone[text] if ids is None else alone[parts[0]] + ids
+            for text, parts, ids in zip(texts, split, found, strict=True)
         ]
 
 
-def _head(word: str) -> str:
-    return word[0]
-
-
 _workers: dict[int, WordTokenizer] = {}
 
 
