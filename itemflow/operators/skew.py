@@ -18,17 +18,15 @@ from pyspark.sql import functions as F
 
 # Requests per key above which a key is salted.
 HOT_ROWS = 1_000_000
-# Most salt values one hot key is spread over.
-MAX_SALTS = 512
 
 
-def hot_keys(requests: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+def hot_keys(requests: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Keys with more than ``hot_rows`` requests and the number of salts each gets."""
     return (
         requests.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
-        .select(key, F.least(F.ceil(F.col("_n") / hot_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+        .select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
     )
 
 
@@ -39,7 +37,6 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "seq",
     hot_rows: int = HOT_ROWS,
-    max_salts: int = MAX_SALTS,
 ) -> DataFrame:
     """``requests.join(table, key, how)`` with hot request keys spread over salts.
 
@@ -48,7 +45,7 @@ def salted_join(
     ``spread_by`` picks each request's salt; ``table`` should hold each key
     at most once.
     """
-    hot = F.broadcast(hot_keys(requests, key, hot_rows, max_salts))
+    hot = F.broadcast(hot_keys(requests, key, hot_rows))
     salted_requests = requests.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(

@@ -99,14 +99,14 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
         "file_name",
         "table_name",
         F.col("position").cast("long").alias("position"),
-        F.map_keys("req")[0].alias("request"),
+        F.get(F.map_keys("req"), F.lit(0)).alias("request"),
         F.col("req").getItem(PUT_REQUEST).getField("Item").alias("item"),
     )
 
     is_put = F.col("request") == F.lit(PUT_REQUEST)
 
     def tag_ok(tags: Column) -> Column:
-        return (F.size(tags) == 1) & (F.map_keys(tags)[0] == F.lit(STRING_TAG))
+        return (F.size(tags) == 1) & (F.get(F.map_keys(tags), F.lit(0)) == F.lit(STRING_TAG))
 
     def value(name: str) -> Column:
         tags = F.col("item").getItem(name)

@@ -7,14 +7,16 @@ already written, and change logs are folded by an idempotent ``max_by``.
 """
 
 from itemflow.streaming.bodies import fold_body_log, stream_asset_bodies
-from itemflow.streaming.bulk import fold_put_log, stream_bulk_loads
+from itemflow.streaming.bulk import flagged_requests, fold_put_log, logged_puts, stream_bulk_loads
 from itemflow.streaming.lookups import stream_key_lookups
 from itemflow.streaming.patches import fold_patch_log, stream_patch_outcomes, stream_status_patches
 
 __all__ = [
+    "flagged_requests",
     "fold_body_log",
     "fold_patch_log",
     "fold_put_log",
+    "logged_puts",
     "stream_asset_bodies",
     "stream_bulk_loads",
     "stream_key_lookups",

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.operators.upsert import put_items
 from itemflow.schema import ITEM_COLUMNS
 from itemflow.sources.bulk import PUT_TABLE, read_put_requests
-from itemflow.streaming.sinks import append, run_batches, unseen
+from itemflow.streaming.sinks import append, read_if_exists, run_batches, unseen
 
 
-def stream_bulk_loads(load_stream: DataFrame, work_dir: str, table: str = PUT_TABLE, available_now: bool = True):
-    """Flatten each arriving document; log valid puts, report flagged requests and bad files.
+def stream_bulk_loads(load_stream: DataFrame, work_dir: str, available_now: bool = True):
+    """Flatten each arriving document and log all of its requests, flagged ones and bad files included.
 
-    A file already seen is skipped, so copies and replays add nothing.
-    ``fold_put_log`` puts the logged requests onto a snapshot.
+    A batch is written once, so a stop leaves it logged whole or not at all. A
+    file already logged is skipped, so copies and replays add nothing.
+    ``logged_puts`` and ``flagged_requests`` read the log.
     """
-    log_path, flagged_path = f"{work_dir}/puts", f"{work_dir}/flagged"
+    log_path = f"{work_dir}/requests"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = unseen(batch.select("file_name", "content").dropDuplicates(["file_name"]),
-                       [log_path, flagged_path], "file_name")
-        requests = read_put_requests(files, table, dedupe=False).persist()
-        try:
-            ok = (F.col("table_name") == table) & (F.size("errors") == 0)
-            append(requests.where(ok), log_path)
-            append(requests.where(~ok | F.col("table_name").isNull()), flagged_path)
-        finally:
-            requests.unpersist()
+        files = batch.select("file_name", "content").dropDuplicates(["file_name"])
+        append(read_put_requests(unseen(files, [log_path], "file_name"), dedupe=False), log_path)
 
     return run_batches(load_stream, handle, f"{work_dir}/checkpoint", available_now, None)
 
 
+def logged_puts(spark: SparkSession, work_dir: str, table: str = PUT_TABLE) -> DataFrame | None:
+    """The valid put requests for ``table`` logged so far; None before the first batch."""
+    log = read_if_exists(spark, f"{work_dir}/requests")
+    return None if log is None else log.where((F.col("table_name") == table) & (F.size("errors") == 0))
+
+
+def flagged_requests(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The logged requests of any table, and files, that cannot be loaded; None before the first batch."""
+    log = read_if_exists(spark, f"{work_dir}/requests")
+    return None if log is None else log.where(F.size("errors") > 0)
+
+
 def fold_put_log(items: DataFrame, log: DataFrame | None) -> DataFrame:
     """The snapshot with the logged puts applied; the greatest (file_name, position) wins."""
     if log is None:

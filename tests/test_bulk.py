@@ -46,7 +46,7 @@ def test_flatten_and_flag(spark):
     loads = _loads(spark, [("a.json", DOC_A), ("b.json", DOC_B), ("bad.json", DOC_BAD), ("a.json", DOC_A)])
     rows = {(r.file_name, r.table_name, r.position): r for r in read_put_requests(loads).collect()}
     assert len(rows) == 5 + 1 + 2 + 1
-    a = lambda p: rows[("a.json", "asset-table", p)]
+    a = lambda p: rows[("a.json", "asset-table", p)]
     assert (a(0).request, a(0).item_id, a(0).name, a(0).errors) == ("PutRequest", "a1", "pump", [])
     assert (a(1).request, a(1).item_id, a(1).errors) == ("DeleteRequest", None, ["request:DeleteRequest"])
     assert (a(2).status, a(2).errors) == (None, ["status:tag"])
@@ -84,3 +84,10 @@ def test_read_load_files_from_folder(spark, scratch):
     files = read_load_files(spark, folder)
     assert sorted(r.file_name for r in files.collect()) == ["2024/01/a.json", "2024/01/b.json"]
     assert read_put_requests(files).count() == 8
+
+
+def test_one_empty_request_is_flagged_and_the_rest_is_read(spark):
+    # Made-up document with a request that has no member.
+    loads = _loads(spark, [("f.json", json.dumps({"asset-table": [{}, _item("a1")]}))])
+    rows = {r.position: r for r in read_put_requests(loads).collect()}
+    assert rows[0].errors == ["request:"] and rows[1].item_id == "a1" and rows[1].errors == []

@@ -23,9 +23,9 @@ T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 # Made-up assets and patch requests for the tests below.
 ITEMS = [
-    ("1", "jack", "i1", "fault", "2021-04-08 14:52:10", "2021-04-08 14:52:10"),
-    ("2", "ben", "i2", "normal", "2021-04-08 14:52:10", "2021-04-08 14:52:10"),
-    ("10", "emma", "i10", None, "2021-04-08 14:52:10", None),
+    ("kiln-7", "tunnel kiln", "kiln.png", "fault", "2023-11-02 06:15:00", "2023-12-24 18:40:31"),
+    ("weir-3", "north weir", "weir.png", "normal", "2022-07-19 21:03:44", "2023-01-05 09:00:07"),
+    ("crane-12", "dock crane", "crane.png", None, "2020-02-29 12:30:59", None),
 ]
 
 
@@ -41,46 +41,46 @@ def _table(df):
 
 def test_same_status_still_stamps(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
-    out = _table(patch_items(items, _patches(spark, [(5, 30, "1", '{"status":"fault"}')])))
-    assert out["1"]["status"] == "fault" and out["1"]["updated_at"] == "2024-01-01 08:30:00"
-    assert out["2"] == dict(zip(ITEM_SCHEMA.names, ITEMS[1]))
+    out = _table(patch_items(items, _patches(spark, [(5, 30, "kiln-7", '{"status":"fault"}')])))
+    assert out["kiln-7"]["status"] == "fault" and out["kiln-7"]["updated_at"] == "2024-01-01 08:30:00"
+    assert out["weir-3"] == dict(zip(ITEM_SCHEMA.names, ITEMS[1]))
 
 
 def test_invalid_patch_never_hides_valid_one(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
-    rows = [(1, 0, "2", '{"status":"fault"}'), (2, 5, "2", '{"status":null}'), (3, 6, "2", "{")]
-    assert _table(patch_items(items, _patches(spark, rows)))["2"]["status"] == "fault"
+    rows = [(1, 0, "weir-3", '{"status":"fault"}'), (2, 5, "weir-3", '{"status":null}'), (3, 6, "weir-3", "{")]
+    assert _table(patch_items(items, _patches(spark, rows)))["weir-3"]["status"] == "fault"
 
 
 def test_higher_seq_wins_over_later_ts(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
-    rows = [(1, 100, "2", '{"status":"spare"}'), (2, 0, "2", '{"status":"retired"}')]
-    out = _table(patch_items(items, _patches(spark, rows)))["2"]
+    rows = [(1, 100, "weir-3", '{"status":"spare"}'), (2, 0, "weir-3", '{"status":"retired"}')]
+    out = _table(patch_items(items, _patches(spark, rows)))["weir-3"]
     assert (out["status"], out["updated_at"]) == ("retired", "2024-01-01 08:00:00")
 
 
 def test_unknown_and_near_keys_insert_nothing(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
-    rows = [(1, 0, "01", '{"status":"fault"}'), (2, 0, "1 ", '{"status":"fault"}'), (3, 0, "x", '{"status":"a"}')]
+    rows = [(1, 0, "kiln-07", '{"status":"fault"}'), (2, 0, "kiln-7 ", '{"status":"fault"}'), (3, 0, "x", '{"status":"a"}')]
     out = patch_items(items, _patches(spark, rows))
-    assert sorted(_table(out)) == ["1", "10", "2"]
+    assert sorted(_table(out)) == ["crane-12", "kiln-7", "weir-3"]
     outcomes = {r.seq: r.outcome for r in patch_outcomes(items, _patches(spark, rows)).collect()}
     assert outcomes == {1: "not_found", 2: "not_found", 3: "not_found"}
 
 
 def test_update_one_status(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
-    out = _table(update_status(items, "1", "normal", dt.datetime(2024, 2, 1)))
-    assert (out["1"]["status"], out["1"]["updated_at"]) == ("normal", "2024-02-01 08:00:00")
-    assert out["10"]["status"] is None
-    assert _table(update_status(items, "01", "normal", dt.datetime(2024, 2, 1))) == _table(items)
+    out = _table(update_status(items, "kiln-7", "normal", dt.datetime(2024, 2, 1)))
+    assert (out["kiln-7"]["status"], out["kiln-7"]["updated_at"]) == ("normal", "2024-02-01 08:00:00")
+    assert out["crane-12"]["status"] is None
+    assert _table(update_status(items, "kiln-07", "normal", dt.datetime(2024, 2, 1))) == _table(items)
 
 
 patch_rows = st.lists(
     st.tuples(
         st.integers(0, 40),
         st.integers(0, 500),
-        st.sampled_from(["1", "2", "10", "01", "x"]),
+        st.sampled_from(["kiln-7", "weir-3", "crane-12", "kiln-07", "x"]),
         st.sampled_from(['{"status":"fault"}', '{"status":"normal"}', '{"status":null}', "{", '{"status":3}']),
     ),
     max_size=25,
@@ -110,11 +110,11 @@ def test_batch_patching_equals_sequential_replay(spark, rows):
 def test_history_with_small_blocks_matches_brute_force(spark):
     items = spark.createDataFrame(ITEMS, ITEM_SCHEMA)
     statuses = ["a", "b", "b", "c", "a"]
-    rows = [(seq, seq, "1" if seq % 3 else "10", f'{{"status":"{statuses[seq % 5]}"}}') for seq in range(1, 60)]
-    rows += [(100, 1, "zz", '{"status":"a"}'), (101, 2, "2", "{")]
+    rows = [(seq, seq, "kiln-7" if seq % 3 else "crane-12", f'{{"status":"{statuses[seq % 5]}"}}') for seq in range(1, 60)]
+    rows += [(100, 1, "zz", '{"status":"a"}'), (101, 2, "weir-3", "{")]
     patches = _patches(spark, rows)
     got = {r.seq: (r.prev_status, r.status) for r in status_history(items, patches, seq_block=7).collect()}
-    expected, last = {}, {"1": "fault", "10": None}
+    expected, last = {}, {"kiln-7": "fault", "crane-12": None}
     for seq, _, key, body in rows[:-2]:
         status = json.loads(body)["status"]
         expected[seq] = (last[key], status)
@@ -125,11 +125,11 @@ def test_history_with_small_blocks_matches_brute_force(spark):
 def test_as_of_lookup_matches_brute_force(spark):
     patches = _patches(
         spark,
-        [(s, (s * 37) % 300, "1" if s % 2 else "2", f'{{"status":"s{s}"}}') for s in range(1, 80)],
+        [(s, (s * 37) % 300, "kiln-7" if s % 2 else "weir-3", f'{{"status":"s{s}"}}') for s in range(1, 80)],
     )
     valid = valid_patches(patches)
     probes = spark.createDataFrame(
-        [(1000 + i, T0 + dt.timedelta(minutes=i * 7), "1" if i % 3 else "2") for i in range(50)],
+        [(1000 + i, T0 + dt.timedelta(minutes=i * 7), "kiln-7" if i % 3 else "weir-3") for i in range(50)],
         "seq bigint, ts timestamp_ntz, item_id string",
     )
     vrows = valid.collect()

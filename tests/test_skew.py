@@ -25,11 +25,10 @@ def test_salted_join_equals_plain_join(spark, requests, how):
     assert salted == plain
 
 
-def test_hot_keys_found_and_bounded(spark, requests):
+def test_hot_keys_get_salts_by_their_rows(spark, requests):
     hot = {r.item_id: r._salts for r in hot_keys(requests, "item_id", hot_rows=100).collect()}
     n = requests.where("item_id = '1'").count()
     assert hot == {"1": -(-n // 100)}
-    assert hot_keys(requests, "item_id", hot_rows=100, max_salts=4).first()._salts == 4
 
 
 def test_bounded_broadcast_checks_size(spark):

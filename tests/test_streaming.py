@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import glob
-import json
 import os
 import shutil
 import uuid
@@ -23,6 +22,8 @@ from itemflow.streaming import (
     fold_patch_log,
     fold_put_log,
     stream_asset_bodies,
+    flagged_requests,
+    logged_puts,
     stream_bulk_loads,
     stream_key_lookups,
     stream_patch_outcomes,
@@ -108,7 +109,7 @@ def test_body_stream_equals_checked_ingest(spark, sf0001, scratch):
     current = fold_body_log(assets, saves)
     batch, _ = ingest_bodies(assets, bodies, "any-salt")
     given = set(r.item_id for r in bodies.select(F.get_json_object("body", "$.item_id").alias("item_id")).collect())
-    keep = lambda df: df.where(F.col("item_id").isin(list(given - {None})) | F.col("item_id").isin(
+    keep = lambda df: df.where(F.col("item_id").isin(list(given - {None})) | F.col("item_id").isin(
         [r.item_id for r in assets.select("item_id").collect()]))
     assert _rows(keep(current)) == _rows(keep(batch))
     assert current.count() == batch.count()
@@ -133,10 +134,11 @@ def test_bulk_stream_of_files_equals_batch_load(spark, sf0001, scratch):
         with open(path, "w") as f:
             f.write(r.content)
     stream_bulk_loads(read_load_stream(spark, landing, 2), work)
-    current = fold_put_log(assets, spark.read.parquet(os.path.join(work, "puts")))
+    current = fold_put_log(assets, logged_puts(spark, work))
     puts = read_put_requests(loads, "asset-table").where(F.size("errors") == 0)
     expected = put_items(assets, puts, F.struct("file_name", "position"))
     assert _rows(current) == _rows(expected.select(*ITEM_COLUMNS))
-    assert json.loads(json.dumps(sorted(r.file_name for r in spark.read.parquet(os.path.join(work, "flagged")).collect()))) is not None
+    flagged = flagged_requests(spark, work).select("file_name", "position", "errors")
+    assert _rows(flagged) == _rows(read_put_requests(loads).where(F.size("errors") > 0).select(*flagged.columns))
     snapshot = write_snapshot(current, os.path.join(scratch, "snap"))
     assert snapshot.count() == expected.count()
