@@ -2,35 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.storage import stored
 
 
-class Forest:
-    """Union-find over the numbers from 0 up; the root of a tree is its smallest number."""
-
-    def __init__(self, size: int):
-        self.parent = list(range(size))
-
-    def root(self, a: int) -> int:
-        parent = self.parent
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    def join(self, a: int, b: int) -> None:
-        a, b = self.root(a), self.root(b)
-        if a != b:
-            self.parent[max(a, b)] = min(a, b)
-
-    def roots(self) -> np.ndarray:
-        return np.array([self.root(a) for a in range(len(self.parent))], np.int64)
-
-
 def connected(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the edges ``a, b``; the root is the component's smallest node.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.components import Forest, connected
+from itemflow.llm.components import connected
 from itemflow.llm.counts import block_of, key_blocks
 from itemflow.llm.storage import extended, stored
 from itemflow.llm.text import BASE, Texts, chunks, mix, owner, windows
@@ -241,8 +241,11 @@ def sets_in(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(select, "node long, text string")
 
 
-def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """Edges that connect the sets of one block as all pairs of similar ones do."""
+def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np.ndarray:
+    """Edges that connect the sets of one block as all pairs of similar ones do.
+
+    With ``split``, only the sets before that place meet those from it on.
+    """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     grams, of = np.concatenate(sets), np.repeat(np.arange(n), sizes)
@@ -253,43 +256,47 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     # An n-gram of one set only adds to no overlap.
     several = np.bincount(number)[number] > 1
     of, number = of[several], np.unique(number[several], return_inverse=True)[1]
-    overlap = np.zeros((n, n), np.float32)
+    overlap = np.zeros((split or n, n - split), np.float32)
     cuts = np.searchsorted(number, np.arange(0, (number[-1] if len(number) else -1) + 1 + SLICE_GRAMS, SLICE_GRAMS))
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         slice_ = np.zeros((n, SLICE_GRAMS), np.float32)
         slice_[of[low:high], number[low:high] % SLICE_GRAMS] = 1
-        overlap += slice_ @ slice_.T
-    forest = Forest(n)
-    for a in range(n - 1):
-        own = overlap[a, a + 1 :].astype(np.int64)
-        similar = np.flatnonzero((100 + MIN_PERCENT) * own >= MIN_PERCENT * (sizes[a] + sizes[a + 1 :]))
-        for b in similar.tolist():
-            forest.join(a, a + 1 + b)
-    roots = forest.roots()
-    apart = np.flatnonzero(roots != np.arange(n))
-    return np.stack((nodes[apart], nodes[roots[apart]]), axis=1)
+        overlap += slice_[: split or n] @ slice_[split:].T
+    roots = np.arange(n)
+    for a, row in enumerate(overlap):
+        after = split or a + 1
+        similar = (100 + MIN_PERCENT) * row[after - split :].astype(np.int64) >= MIN_PERCENT * (sizes[a] + sizes[after:])
+        met = roots[after:][similar]
+        apart = met[met != roots[a]]
+        if len(apart):
+            roots[np.isin(roots, apart)] = roots[a]
+    joined = np.flatnonzero(roots != np.arange(n))
+    return np.stack((nodes[joined], nodes[roots[joined]]), axis=1)
 
 
 def _links(rows: DataFrame) -> DataFrame:
-    """Edges ``a, b`` of all blocks, given ``root, i, j, node, text`` with each block's rows together."""
+    """Edges ``a, b`` of all blocks, given ``root, i, j, own, node, text`` with each block's rows together, part ``i`` first."""
 
-    def solve(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def solve(block: list, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         if len(held) > 1:
-            pairs = block_links(np.array([node for node, _ in held]), [grams for _, grams in held])
+            own, nodes, sets = zip(*held, strict=True)
+            _, i, j = block
+            pairs = block_links(np.array(nodes), list(sets), own.count(i) if i != j else 0)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, []
         for batch in batches:
-            rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "node")), strict=True))
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "own", "node")), strict=True))
             for start, stop, texts in chunks(batch.column("text")):
                 grams, begins, _ = shingle_sets(texts)
-                for k, (*key, node) in enumerate(rows[start:stop]):
+                for k, (*key, own, node) in enumerate(rows[start:stop]):
                     if key != block:
-                        yield from solve(held)
+                        yield from solve(block, held)
                         block, held = key, []
-                    held.append((node, grams[begins[k] : begins[k + 1]]))
-        yield from solve(held)
+                    # A copy, so that the n-grams of the other texts can be freed.
+                    held.append((own, node, grams[begins[k] : begins[k + 1]].copy()))
+        yield from solve(block, held)
 
     return rows.mapInArrow(links, "a long, b long")
 
@@ -322,8 +329,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     own = F.pmod(F.hash("node"), F.col("parts"))
     # A part meets itself and every other part once.
     full = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    full = full.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text")
-    dealt = full.repartition(key_blocks(documents.sparkSession) // 4, "root", "i", "j").sortWithinPartitions("root", "i", "j")
+    full = full.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "text")
+    dealt = full.repartition(key_blocks(documents.sparkSession) // 4, "root", "i", "j").sortWithinPartitions("root", "i", "j", "own")
     roots = connected(_links(dealt)).withColumnRenamed("root", "linked")
 
     grouped = measured.join(roots, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
