@@ -7,9 +7,23 @@ from pyspark.sql.types import StructType
 
 from itemflow.session import new_run_dir
 
+# Bytes of rows that Spark hands to a Python worker at once, where the session sets no limit.
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory of Arrow batches, which otherwise hold 10,000 texts of any length.
+
+    This sets the session's limit unless it already has one. Results don't depend on it.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared root and return it read back."""
+    limit_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -17,6 +31,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a data folder."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
