@@ -35,6 +35,8 @@ SETBACK = 8
 # Documents in one block of a matrix product, and n-grams in one slice of it.
 BLOCK_DOCUMENTS = 2_500
 SLICE_GRAMS = 2_048
+# N-grams of a block that are sorted at once; those of long texts take several turns.
+SORTED_GRAMS = 1_000_000
 # Size of the table of sets that meet others, for each of them, up to the largest size.
 BITS_PER_NODE = 16
 MAX_TABLE_BYTES = 256 << 20
@@ -241,27 +243,37 @@ def sets_in(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(select, "node long, text string")
 
 
-def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np.ndarray:
-    """Edges that connect the sets of one block as all pairs of similar ones do.
-
-    With ``split``, only the sets before that place meet those from it on.
-    """
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    grams, of = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+def _incidence(grams: np.ndarray, of: np.ndarray, n: int) -> Iterator[np.ndarray]:
+    """Slices of the matrix that says which of ``n`` sets hold which n-grams."""
     order = np.argsort(grams, kind="stable")
     grams, of = grams[order], of[order]
-    fresh = np.append(True, grams[1:] != grams[:-1])
-    number = np.cumsum(fresh) - 1
+    number = np.cumsum(np.append(True, grams[1:] != grams[:-1])[: len(grams)]) - 1
     # An n-gram of one set only adds to no overlap.
     several = np.bincount(number)[number] > 1
     of, number = of[several], np.unique(number[several], return_inverse=True)[1]
-    overlap = np.zeros((split or n, n - split), np.float32)
     cuts = np.searchsorted(number, np.arange(0, (number[-1] if len(number) else -1) + 1 + SLICE_GRAMS, SLICE_GRAMS))
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         slice_ = np.zeros((n, SLICE_GRAMS), np.float32)
         slice_[of[low:high], number[low:high] % SLICE_GRAMS] = 1
-        overlap += slice_[: split or n] @ slice_[split:].T
+        yield slice_
+
+
+def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np.ndarray:
+    """Edges that connect the sets of one block as all pairs of similar ones do.
+
+    With ``split``, only the sets before that place meet those from it on.
+    """
+    n = len(sets)
+    sizes = np.array([len(s) for s in sets])
+    overlap = np.zeros((split or n, n - split), np.float32)
+    turns = int(sizes.sum() // SORTED_GRAMS + 1)
+    bounds = np.arange(1, turns, dtype=np.uint64) * np.uint64((2**64 - 1) // turns)
+    cuts = np.stack([np.concatenate(([0], np.searchsorted(s, bounds), [len(s)])) for s in sets])
+    for turn in range(turns):
+        low, high = cuts[:, turn], cuts[:, turn + 1]
+        grams = np.concatenate([s[i:j] for s, i, j in zip(sets, low, high, strict=True)])
+        for slice_ in _incidence(grams, np.repeat(np.arange(n), high - low), n):
+            overlap += slice_[: split or n] @ slice_[split:].T
     roots = np.arange(n)
     for a, row in enumerate(overlap):
         after = split or a + 1
