@@ -77,7 +77,8 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
     files = loads.select("file_name", "content")
     if dedupe:
         files = files.dropDuplicates(["file_name"])
-    parsed = files.select("file_name", F.from_json("content", DOCUMENT_SCHEMA).alias("doc"))
+    doc = F.from_json("content", DOCUMENT_SCHEMA)
+    parsed = files.select("file_name", F.when(~F.exists(F.map_values(doc), F.isnull), doc).alias("doc"))
 
     malformed = parsed.where(F.col("doc").isNull()).select(
         "file_name",

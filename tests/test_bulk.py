@@ -91,3 +91,8 @@ def test_one_empty_request_is_flagged_and_the_rest_is_read(spark):
     loads = _loads(spark, [("f.json", json.dumps({"asset-table": [{}, _item("a1")]}))])
     rows = {r.position: r for r in read_put_requests(loads).collect()}
     assert rows[0].errors == ["request:"] and rows[1].item_id == "a1" and rows[1].errors == []
+
+
+def test_document_with_a_null_list_is_malformed(spark):
+    loads = _loads(spark, [("null.json", '{"asset-table": null}'), ("none.json", '{"asset-table": []}')])
+    assert [(r.file_name, r.errors) for r in read_put_requests(loads).collect()] == [("null.json", ["document:malformed"])]
