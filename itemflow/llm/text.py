@@ -97,8 +97,10 @@ def windows(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray,
     for k in range(n):
         total = total * BASE + hashes[k : k + size]
     inside = np.ones(len(hashes) + 1, bool)
+    # Texts without words at the front have no word before their end.
     for k in range(1, n):
-        inside[np.maximum(first[1:] - k, 0)] = False
+        crossing = first[1:] - k
+        inside[crossing[crossing >= 0]] = False
     at = np.flatnonzero(inside[:size])
     return mix(total[at]), at
 

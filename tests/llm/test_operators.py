@@ -47,6 +47,21 @@ def test_counts_of_repeated_words_and_lines(spark):
     assert not any(r.kept for r in judged.collect())
 
 
+def test_first_words_count_after_texts_without_words(spark):
+    item = "k l m n o p q r s t"
+    rows = [(0, None), (1, "a b c a b c"), (2, "v w x y z"), (3, "V w x y z"), (4, item)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    judged = {r.doc_id: r.n_repeat_words for r in quality.judge_quality(documents, None).collect()}
+    assert judged == {0: 0, 1: 6, 2: 0, 3: 0, 4: 0}
+    for last in (1, 2):
+        part = documents.where(f"doc_id = 0 or doc_id >= {last}").coalesce(1)
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(part).collect()}
+        assert found == {0: (0, 0), 2: (1, 2), 3: (1, 2), 4: (6, 4)} | ({1: (2, 1)} if last == 1 else {})
+    benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
+    part = documents.where("doc_id in (0, 4)").coalesce(1)
+    assert {r.doc_id: len(r.overlaps) for r in find_benchmark(part, benchmark).collect()} == {0: 0, 4: 1}
+
+
 def test_near_duplicates_match_all_pairs(documents):
     rows = {r.doc_id: r.text for r in documents.collect()}
     sets = {}
