@@ -20,6 +20,16 @@ CONTEXT_CHARS = 40
 MIN_SCORE = 0.8
 CONTEXT_BONUS = 0.3
 
+# Lengths of account codes (IBAN), and the countries whose codes have them.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
 SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string,score:double>"
 
 
@@ -74,6 +84,18 @@ def _ip(match: Column) -> Column:
     return F.forall(parts, lambda part: (F.length(part) <= 3) & (F.coalesce(part.try_cast("int"), F.lit(0)) <= 255))
 
 
+def iban_pattern() -> str:
+    """Account codes of their country's length, in groups of four or unbroken; codes of other countries have any length."""
+    forms = []
+    for length, countries in IBAN_COUNTRIES.items():
+        fours, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{last}")
+    known = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
+    forms.append(f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 KINDS = (
     Kind(
         "email",
@@ -91,8 +113,7 @@ KINDS = (
         lambda match: F.length(digits(match)).between(10, 15), 0.8, "phone|call|mobile|fax|telefon|tel",
     ),
     Kind(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        "iban", iban_pattern(),
         lambda match: mod97(F.replace(match, F.lit(" "), F.lit(""))), 0.8, "iban|bank|account|konto|compte|cuenta",
         always=False,
     ),

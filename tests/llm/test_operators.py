@@ -134,6 +134,17 @@ def test_personal_data_is_masked(spark):
     assert masked == ["Mail [EMAIL], IBAN [IBAN], card [CARD] not 4111 1111 1111 1112", None]
 
 
+def test_account_codes_end_where_their_country_says(spark):
+    # Sample codes made up for the test or from public format examples; no real accounts.
+    codes = [
+        "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201",
+        "PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947",
+    ]
+    rows = [(f"IBAN {code}{after}",) for code in codes for after in ("", " BIC", " 2024 X", " A", ", B")]
+    masked = pii.mask_personal_data(pii.find_personal_data(spark.createDataFrame(rows, "text string"))).collect()
+    assert [r.text for r in masked] == [f"IBAN [IBAN]{after}" for _ in codes for after in ("", " BIC", " 2024 X", " A", ", B")]
+
+
 def test_archives_give_every_payload_back(spark, scratch):
     rows = [(1, "http://a.example/x", "same\r\n\r\nWARC/1.1"), (2, None, "same\r\n\r\nWARC/1.1"), (3, "x\r\ny", None)]
     warc.write_captures(spark.createDataFrame(rows, "page_id long, url string, html string"), os.path.join(scratch, "w"))
