@@ -127,6 +127,17 @@ def test_exact_word_scores(documents):
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / scale) for t in tokens[r.doc_id]))
 
 
+def test_scores_do_not_depend_on_the_filter_size_of_a_worker(documents, monkeypatch):
+    def scores() -> dict[int, tuple]:
+        model, rare = language_model.fit_language_model(documents)
+        return {r.doc_id: (r.n_known, r.score) for r in language_model.score_texts(documents, model, rare).collect()}
+
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
+    at_once = scores()
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", 1_500)
+    assert scores() == at_once
+
+
 def test_personal_data_is_masked(spark):
     text = "Mail a.b@example.org, IBAN DE89 3704 0044 0532 0130 00, card 4111 1111 1111 1111 not 4111 1111 1111 1112"
     found = pii.find_personal_data(spark.createDataFrame([(text,), (None,)], "text string"))
