@@ -6,6 +6,10 @@ corpus in disk space. Instead each window is filed under its anchor, the
 100-byte string in it with the smallest hash. Equal windows have equal
 anchors, and neighbouring windows mostly share one. Only windows whose anchor
 occurs more than once are sorted, each together with the others of its anchor.
+
+A passage that very many documents share has anchors near its ends whose windows
+reach into each document's own text. The windows of such an anchor are dealt out
+one by one, by their own hash, so that they don't all meet in one task.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ KEY_BYTES = 6
 UPPER = np.uint64(2**64 - (1 << (64 - 8 * KEY_BYTES)))
 # Bytes of such windows that a task holds before it ships them.
 HELD_BYTES = 16_000_000
+# An anchor with more runs than this has its windows dealt out one by one, from so many bytes at once.
+HOT_RUNS = 10_000
+HOT_BYTES = 4_000_000
 
 
 def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,11 +71,15 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return mix(least[heads]), window[heads], np.diff(np.append(heads, len(window))), several
 
 
-def repeated_anchors(documents: DataFrame) -> np.ndarray:
-    """A table of bits, one row per block of anchors, set where an anchor occurs more than once."""
+def repeated_anchors(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A table of bits, one row per block of anchors, set where an anchor occurs more than once.
+
+    Also returns the upper bytes of the anchors that have more than ``HOT_RUNS`` runs.
+    """
     blocks = key_blocks(documents.sparkSession)
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     width = int(min(size * BITS_PER_BYTE / 8, MAX_TABLE_BYTES) // blocks + 64)
+    most = HOT_RUNS
 
     def anchors(column: pa.Array) -> Iterator[np.ndarray]:
         for _, _, texts in chunks(column):
@@ -79,14 +90,15 @@ def repeated_anchors(documents: DataFrame) -> np.ndarray:
         on = np.zeros(width * 8, bool)
         on[mix(keys[counts > 1]) % np.uint64(width * 8)] = True
         bits = pa.array([np.packbits(on, bitorder="little").tobytes()], pa.binary())
-        return pa.table({"block": block["block"][:1], "bits": bits})
+        hot = pa.array([keys[counts > most].tobytes()], pa.binary())
+        return pa.table({"block": block["block"][:1], "bits": bits, "hot": hot})
 
     counted = packed_counts(documents, anchors, blocks, KEY_BYTES)
-    marked = counted.groupBy("block").applyInArrow(mark, "block int, bits binary").toArrow()
+    marked = counted.groupBy("block").applyInArrow(mark, "block int, bits binary, hot binary").toArrow()
     table = np.zeros((blocks, width), np.uint8)
     for block, row in zip(marked["block"].to_pylist(), marked["bits"], strict=True):
         table[block] = np.frombuffer(row.as_buffer(), np.uint8)
-    return table
+    return table, np.frombuffer(b"".join(marked["hot"].to_pylist()), np.uint64)
 
 
 def _is_marked(anchors: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -100,6 +112,35 @@ def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - first, counts)
 
 
+def _window_hashes(data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hash of every window of some runs, given their bytes end to end and their numbers of windows."""
+    offsets = np.append(0, np.cumsum(counts + WINDOW - 1))
+    window = _spread(offsets[:-1], counts)
+    return Texts(data, offsets).hashes(window, window + WINDOW)
+
+
+def _repeated(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur more than once."""
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    found = np.zeros(len(hashes), bool)
+    found[order] = np.append(False, same) | np.append(same, False)
+    return found
+
+
+def _stretches(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of found windows within runs: the index of the run, and the first window and the end in it."""
+    edge = np.zeros(len(found) + 1, np.int8)
+    bounds = np.cumsum(counts) - counts
+    inside = np.append(found, False).astype(np.int8)
+    edge[0] = inside[0]
+    edge[1:] = inside[1:] - inside[:-1]
+    begins = np.union1d(np.flatnonzero(edge == 1), bounds[found[bounds]])
+    ends = np.union1d(np.flatnonzero(edge == -1), bounds[1:][found[bounds[1:] - 1]])
+    run = np.searchsorted(bounds, begins, side="right") - 1
+    return run, begins - bounds[run], ends - bounds[run]
+
+
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """Runs of windows that occur more than once, as ``key, start, stop``, given ``key, text``.
 
@@ -109,11 +150,35 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     blocks = key_blocks(spark)
-    table = spark.sparkContext.broadcast(repeated_anchors(documents))
+    shared = spark.sparkContext.broadcast(repeated_anchors(documents))
     names = ["block", "keys", "starts", "counts", "anchors", "twice", "bytes"]
     codec = "zstd"
     schema = "block int, " + ", ".join(f"{name} binary" for name in names[1:])
 
+    def packed_rows(block: int, *parts: bytes) -> pa.RecordBatch:
+        columns = [pa.array([part], pa.binary()) for part in parts]
+        return pa.record_batch([pa.array([block], pa.int32()), *columns], names)
+
+    def deal(
+        keys: np.ndarray, starts: np.ndarray, counts: np.ndarray, twice: np.ndarray, data: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """Settle the windows of hot anchors that meet here, and ship one of each under its own hash."""
+        hashes = _window_hashes(data, counts)
+        settled = np.repeat(twice, counts)
+        found = _repeated(hashes)
+        run, begins, ends = _stretches(found & ~settled, counts)
+        if len(run):
+            parts = (keys[run], starts[run] + begins, ends - begins, hashes[:0], settled[:0])
+            yield packed_rows(-1, *(part.tobytes() for part in parts), b"")
+        hashes, first = np.unique(hashes, return_index=True)
+        run = np.repeat(np.arange(len(counts)), counts)[first]
+        start = _spread(starts, counts)[first]
+        cuts = np.searchsorted(block_of(hashes, blocks), np.arange(blocks + 1))
+        for block in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[block], cuts[block + 1])
+            parts = (keys[run[own]], start[own], counts[:0], hashes[own], (found | settled)[first[own]])
+            yield packed_rows(blocks + block, *(part.tobytes() for part in parts), b"")
+
     def ship(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         keys, starts, counts, anchors, whole = (np.concatenate([part[i] for part in held]) for i in range(5))
         data = np.concatenate([part[5] for part in held])
@@ -125,6 +190,13 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         twice[order] = same | np.append(same[1:], False)
         first = np.cumsum(sizes) - sizes
         sent = order[~again[order]]
+        hot = np.isin(anchors[sent] & UPPER, shared.value[1])
+        dealt, sent = sent[hot], sent[~hot]
+        turns = np.cumsum(sizes[dealt]) // HOT_BYTES
+        for rows in np.split(dealt, np.flatnonzero(np.diff(turns)) + 1):
+            if len(rows):
+                inner = data[_spread(first[rows], sizes[rows])]
+                yield from deal(keys[rows], starts[rows], counts[rows], twice[rows], inner)
         cuts = np.searchsorted(block_of(anchors[sent], blocks), np.arange(blocks + 1))
         for block in [-1, *np.flatnonzero(np.diff(cuts))]:
             rows = np.flatnonzero(twice) if block < 0 else sent[cuts[block] : cuts[block + 1]]
@@ -132,8 +204,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                 # Settled runs need no text; one byte stands for it.
                 inner = data[_spread(first[rows], sizes[rows])] if block >= 0 else data[:1]
                 parts = [p.tobytes() for p in (keys[rows], starts[rows], counts[rows], anchors[rows], twice[rows])]
-                parts.append(pa.compress(inner.tobytes(), codec, asbytes=True))
-                yield pa.record_batch([pa.array([block], pa.int32()), *[pa.array([p], pa.binary()) for p in parts]], names)
+                yield packed_rows(block, *parts, pa.compress(inner.tobytes(), codec, asbytes=True))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -141,7 +212,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
             ids = batch.column("key").to_numpy()
             for row, _, texts in chunks(batch.column("text")):
                 anchors, starts, counts, several = anchored_runs(texts)
-                kept = several | _is_marked(anchors, table.value)
+                kept = several | _is_marked(anchors, shared.value[0])
                 anchors, starts, counts = anchors[kept], starts[kept], counts[kept]
                 text = np.searchsorted(texts.offsets, starts, side="right") - 1
                 covered = texts.data[_spread(starts, counts + WINDOW - 1)]
@@ -165,30 +236,20 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         )
         if block["block"][0].as_py() < 0:
             return runs(keys, starts, starts + counts)
+        if block["block"][0].as_py() >= blocks:
+            # Windows of hot anchors; their own hashes stand in place of the anchors.
+            again = _repeated(anchors) & ~twice
+            return runs(keys[again], starts[again], starts[again] + 1)
         hashes, row = [np.zeros(0, np.uint64)], 0
         for number, packed in zip(block["counts"], block["bytes"], strict=True):
             own = counts[row : row + len(number.as_buffer()) // 8]
-            offsets = np.append(0, np.cumsum(own + WINDOW - 1))
-            data = np.frombuffer(pa.decompress(packed.as_buffer(), int(offsets[-1]), codec), np.uint8)
-            texts, window = Texts(data, offsets), _spread(offsets[:-1], own)
-            hashes.append(texts.hashes(window, window + WINDOW))
+            size = int((own + WINDOW - 1).sum())
+            hashes.append(_window_hashes(np.frombuffer(pa.decompress(packed.as_buffer(), size, codec), np.uint8), own))
             row += len(own)
-        hashes = np.concatenate(hashes)
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        found = np.zeros(len(hashes), bool)
-        found[order] = np.append(False, same) | np.append(same, False)
         # What a task has settled meets the windows of other runs here.
-        found |= np.repeat(twice, counts)
-        edge = np.zeros(len(found) + 1, np.int8)
-        bounds = np.cumsum(counts) - counts
-        inside = np.append(found, False).astype(np.int8)
-        edge[0] = inside[0]
-        edge[1:] = inside[1:] - inside[:-1]
-        begins = np.union1d(np.flatnonzero(edge == 1), bounds[found[bounds]])
-        ends = np.union1d(np.flatnonzero(edge == -1), bounds[1:][found[bounds[1:] - 1]])
-        run = np.searchsorted(bounds, begins, side="right") - 1
-        return runs(keys[run], starts[run] + begins - bounds[run], starts[run] + ends - bounds[run])
+        found = _repeated(np.concatenate(hashes)) | np.repeat(twice, counts)
+        run, begins, ends = _stretches(found, counts)
+        return runs(keys[run], starts[run] + begins, starts[run] + ends)
 
     packed = documents.mapInArrow(collect, schema)
     # What tasks have settled by themselves is dealt out over many groups.

@@ -9,6 +9,8 @@ import random
 import re
 
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from itemflow.llm import jaccard, language_model, packing, pii, quality, queries, substrings, warc
 from itemflow.llm.decontaminate import find_benchmark
@@ -89,6 +91,30 @@ def test_repeated_substrings_match_every_window(documents):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(b), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_a_passage_in_every_document_spreads_over_many_groups(spark, monkeypatch):
+    rng = random.Random(3)
+    passage, *own = ("".join(rng.choices("abdeilnorst ", k=400)) for _ in range(121))
+    rows = [(i, own[i] + passage + own[60 + i]) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    grouped, apply = [], GroupedData.applyInArrow
+
+    def record(self, func, schema):
+        grouped.append(self._df)
+        return apply(self, func, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", record)
+    monkeypatch.setattr(substrings, "HOT_RUNS", 10)
+    test_repeated_substrings_match_every_window(documents)
+    filed = grouped[-1].where("block >= 0").groupBy("block").agg(F.sum(F.octet_length("keys")).alias("n"))
+    sizes = [r.n for r in filed.collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_repeated_substrings_of_hot_anchors_match_every_window(documents, monkeypatch):
+    monkeypatch.setattr(substrings, "HOT_RUNS", 1)
+    test_repeated_substrings_match_every_window(documents)
+
+
 def test_packing_keeps_every_token_once(documents):
     rows = packing.pack_documents(documents, read_tokenizer(), 256).collect()
     by_sequence = collections.defaultdict(list)
