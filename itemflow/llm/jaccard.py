@@ -355,6 +355,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(documents).where("component_id = doc_id").select("doc_id").distinct()
-    return documents.join(stored(kept, "kept_documents"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    A null id comes after all others. Of rows with the same id in one group, one
+    is kept; rows in different groups are kept whether or not their ids differ.
+    """
+    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    # The row number makes every row's key its own.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(numbered.select(key.alias("doc_id"), "text"))
+    kept = groups.where("component_id = doc_id").select("doc_id._row")
+    return numbered.join(stored(kept, "kept_documents"), "_row", "left_semi").drop("_row")

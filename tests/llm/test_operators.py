@@ -81,6 +81,17 @@ def test_near_duplicates_match_all_pairs(documents):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    rows = [
+        (None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (7, "m n o p q r"), (7, "m n o p q r"),
+        (7, "s t u v w x"), (None, "s t u v w x"), (9, "y z a b c d"), (8, "y z a b c d"), (None, None), (3, ""), (3, ""),
+    ]
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string").repartition(3))
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(
+        [rows[0], rows[1], rows[3], rows[5], rows[8], rows[9], rows[10], rows[11]]
+    )
+
+
 def test_repeated_substrings_match_every_window(documents):
     data = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     seen = collections.Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
