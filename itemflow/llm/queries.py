@@ -9,6 +9,7 @@ from itemflow.llm.decontaminate import find_benchmark
 from itemflow.llm.jaccard import near_duplicates
 from itemflow.llm.language import fit_language, predict_language
 from itemflow.llm.language_model import fit_language_model, score_texts
+from itemflow.llm.neighbours import nearest
 from itemflow.llm.packing import pack_documents
 from itemflow.llm.pii import BASE_KINDS, find_personal_data
 from itemflow.llm.quality import COUNTS, fit_quality, judge_quality
@@ -16,7 +17,9 @@ from itemflow.llm.storage import read_corpus
 from itemflow.llm.substrings import drop_repeated_bytes
 from itemflow.llm.tokenize import read_tokenizer
 from itemflow.llm.urls import fit_urls, judge_urls, match_rule, url_host, url_path
+from itemflow.llm.vectors import is_finite
 from itemflow.llm.warc import assemble_captures, read_records, write_captures
+from itemflow.llm.whitening import fit_whitening, whiten, whole_steps
 from itemflow.session import new_run_dir
 
 
@@ -119,3 +122,27 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is text of 200 bytes or more that also stands elsewhere."""
     cut = drop_repeated_bytes(read_corpus(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, with how well they fit."""
+    embeddings = read_corpus(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    points = embeddings.select("vec_id", whole_steps("embedding").alias("x"))
+    model = fit_whitening(points)
+    variances = model.variances.tolist() if model else []
+    shares = [v / model.total_variance if model.total_variance else None for v in variances]
+    component = F.posexplode("whitened").alias("component", "whitened")
+    return whiten(points, model).select("vec_id", "deviation", component).select(
+        "vec_id",
+        (F.col("component") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("component")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return nearest(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
