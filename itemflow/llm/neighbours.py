@@ -84,13 +84,14 @@ def fit_lists(points: DataFrame, k: int, max_sample: int = MAX_SAMPLE) -> Postin
     number = min(np.sqrt(count) / 2, MAX_CENTRE_CELLS / filed.shape[1], len(x) / SAMPLE_ROWS_PER_LIST)
     graph = CentreGraph.build(balanced_centres(filed, max(1, int(number))))
 
-    trials = x[:TRIALS]
-    scores = trials @ x.T
-    scores[np.arange(len(trials)), np.arange(len(trials))] = -np.inf
-    near = min(k, len(x) - 1)
+    trials, near = x[:TRIALS], min(k, len(x) - 1)
     if not near:
         return PostingLists(graph, largest)
-    wanted = np.argpartition(-scores, near - 1, axis=1)[:, :near]
+    wanted = np.empty((len(trials), near), np.int64)
+    for row, query in enumerate(trials):
+        scores = x @ query
+        scores[row] = -np.inf
+        wanted[row] = np.argpartition(scores, -near)[-near:]
     reached = graph.needed_reach(filed, lists.searched_as(trials), wanted, FILE_REACH, FILE_COPIES, VISITED)
     return PostingLists(graph, largest, *reached)
 
