@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.operators.skew import HOT_ROWS, salted_join
+from itemflow.operators.skew import salted_join
 from itemflow.schema import KEY
 
 
@@ -19,24 +19,24 @@ def get_item(items: DataFrame, item_id: str, key: str = KEY) -> DataFrame:
 
 
 def get_items(
-    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", hot_rows: int = HOT_ROWS
+    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None
 ) -> DataFrame:
     """Each request whose key exists, with the stored row's columns; other requests drop out."""
-    return salted_join(requests, items, key, "inner", spread_by=spread_by, hot_rows=hot_rows)
+    return salted_join(requests, items, key, "inner", spread_by=spread_by, partitions=partitions)
 
 
 def missing_keys(
-    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", hot_rows: int = HOT_ROWS
+    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None
 ) -> DataFrame:
     """Requests whose key matches no stored row; with ``get_items`` they split the requests."""
-    return salted_join(requests, items.select(key), key, "left_anti", spread_by=spread_by, hot_rows=hot_rows)
+    return salted_join(requests, items.select(key), key, "left_anti", spread_by=spread_by, partitions=partitions)
 
 
 def mark_known(
-    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", hot_rows: int = HOT_ROWS,
+    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Requests with a boolean ``known`` column (the key exists) and any ``carry`` columns of the row."""
     table = items.select(key, *[F.col(c).alias(f"_stored_{c}") for c in carry], F.lit(True).alias("known"))
-    joined = salted_join(requests, table, key, "left", spread_by=spread_by, hot_rows=hot_rows)
+    joined = salted_join(requests, table, key, "left", spread_by=spread_by, partitions=partitions)
     return joined.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))

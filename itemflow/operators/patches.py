@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from itemflow.functions.stamps import local_stamp
 from itemflow.operators.dedupe import dedupe_deliveries
 from itemflow.operators.lookup import mark_known, missing_keys
-from itemflow.operators.skew import HOT_ROWS
 from itemflow.operators.validate import accepted, validate_patches
 from itemflow.schema import ITEM_COLUMNS, KEY
 
@@ -90,13 +89,13 @@ def update_status(
     )
 
 
-def missing_patch_keys(items: DataFrame, patches: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def missing_patch_keys(items: DataFrame, patches: DataFrame, partitions: int | None = None) -> DataFrame:
     """Valid patches, one per seq, whose key matches no stored key."""
     valid = dedupe_deliveries(valid_patches(patches))
-    return missing_keys(items, valid.select("seq", KEY), hot_rows=hot_rows).select("seq", KEY)
+    return missing_keys(items, valid.select("seq", KEY), partitions=partitions).select("seq", KEY)
 
 
-def patch_outcomes(items: DataFrame, patches: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def patch_outcomes(items: DataFrame, patches: DataFrame, partitions: int | None = None) -> DataFrame:
     """The response to each patch request, one row per seq.
 
     ``outcome`` is ``invalid``, ``not_found`` or ``applied``; applied rows carry
@@ -104,7 +103,7 @@ def patch_outcomes(items: DataFrame, patches: DataFrame, hot_rows: int = HOT_ROW
     stored keys only, never on other patches.
     """
     checked = validate_patches(dedupe_deliveries(patches))
-    marked = mark_known(items, checked, hot_rows=hot_rows)
+    marked = mark_known(items, checked, partitions=partitions)
     valid = F.size("errors") == 0
     outcome = F.when(~valid, F.lit("invalid")).when(~F.col("known"), F.lit("not_found")).otherwise(F.lit("applied"))
     applied = outcome == "applied"
@@ -134,7 +133,7 @@ SEQ_BLOCK = 1_000_000
 
 
 def status_history(
-    items: DataFrame, patches: DataFrame, seq_block: int = SEQ_BLOCK, hot_rows: int = HOT_ROWS
+    items: DataFrame, patches: DataFrame, seq_block: int = SEQ_BLOCK, partitions: int | None = None
 ) -> DataFrame:
     """Every applied patch with the status it replaced, one row per seq.
 
@@ -145,7 +144,7 @@ def status_history(
     key's previous block from a small per-block table.
     """
     applied = (
-        mark_known(items, dedupe_deliveries(valid_patches(patches)), hot_rows=hot_rows, carry=("status",))
+        mark_known(items, dedupe_deliveries(valid_patches(patches)), partitions=partitions, carry=("status",))
         .where(F.col("known"))
         .withColumn("_block", F.floor(F.col("seq") / F.lit(seq_block)))
     )

@@ -4,11 +4,12 @@ A hash join sends every row of one key to one task, so a key that holds a
 third of all requests would make one task do a third of the work. Here the
 requests of each hot key are spread over several salt values and the keyed
 table's row for that key is copied once per salt, so the hot key's requests
-are joined by many tasks. Hot keys are found with one aggregation of the
-request keys (partial-aggregated before its shuffle); only keys above
-``hot_rows`` requests are salted, so cold keys join exactly as before and the
-hot-key table holds at most ``rows / hot_rows`` entries, which bounds what is
-broadcast.
+are joined by many tasks.
+
+A key is hot when it has more requests than a partition has on average, and it
+gets as many salts as bring it back to that share. There are fewer hot keys
+than partitions and fewer than twice as many salts, however large the tables
+are, so the table of hot keys is always small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,17 +17,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Requests per key above which a key is salted.
-HOT_ROWS = 1_000_000
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that joins in this session spread their rows over."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(requests: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys with more than ``hot_rows`` requests and the number of salts each gets."""
+def hot_keys(requests: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Keys with more than an even share of the requests: the key, its ``requests`` and its ``salts``.
+
+    The share is the number of requests divided by ``partitions``, not rounded.
+    ``salts`` is the least number that the key's requests can be dealt out to
+    without any getting more than that share.
+    """
+    partitions = partitions or shuffle_partitions(requests)
+    counts = requests.groupBy(key).agg(F.count(F.lit(1)).alias("requests"))
+    total = counts.agg(F.sum("requests")).scalar()
+    # Whole numbers only, so that a key at exactly one share stays whole.
+    spread = F.col("requests") * partitions
     return (
-        requests.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts"))
+        counts.withColumn("_total", total)
+        .where(spread > F.col("_total"))
+        .select(key, "requests", F.call_function("div", spread + F.col("_total") - 1, F.col("_total")).alias("salts"))
     )
 
 
@@ -36,7 +48,7 @@ def salted_join(
     key: str,
     how: str = "inner",
     spread_by: str = "seq",
-    hot_rows: int = HOT_ROWS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``requests.join(table, key, how)`` with hot request keys spread over salts.
 
@@ -45,7 +57,7 @@ def salted_join(
     ``spread_by`` picks each request's salt; ``table`` should hold each key
     at most once.
     """
-    hot = F.broadcast(hot_keys(requests, key, hot_rows))
+    hot = F.broadcast(hot_keys(requests, key, partitions).select(key, F.col("salts").alias("_salts")))
     salted_requests = requests.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
@@ -53,7 +65,7 @@ def salted_join(
         ),
     ).drop("_salts")
     salted_table = table.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), (F.coalesce(F.col("_salts"), F.lit(1)) - 1).cast("int")))
     ).drop("_salts")
     return salted_requests.join(salted_table, [key, "_salt"], how).drop("_salt")
 

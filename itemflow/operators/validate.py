@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.functions.json_values import json_field_errors, json_field_text, json_object_ok
+from itemflow.functions.json_values import STRICT, json_field_errors, json_field_text, json_object_ok
 from itemflow.schema import VALUE_COLUMNS
 
 MALFORMED = "body:malformed"
@@ -22,12 +22,12 @@ OPTIONAL_FIELDS = ("item_id",)
 
 
 def _parse(body: Column, fields: tuple[str, ...]) -> Column:
-    return F.from_json(body, ", ".join(f"`{f}` VARIANT" for f in fields))
+    return F.from_json(body, ", ".join(f"`{f}` VARIANT" for f in fields), STRICT)
 
 
 def _errors(body: Column, parsed: Column, fields: tuple[str, ...]) -> Column:
     field_errors = F.array_compact(
-        F.array(*[json_field_errors(f, parsed[f], f not in OPTIONAL_FIELDS) for f in fields])
+        F.array(*[json_field_errors(f, parsed[f], body, f not in OPTIONAL_FIELDS) for f in fields])
     )
     return F.when(json_object_ok(body), field_errors).otherwise(F.array(F.lit(MALFORMED)))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.functions.json_values import from_json_document
 from itemflow.schema import ITEM_COLUMNS, LOAD_SCHEMA
 
 # Name of the main asset table in load documents.
@@ -23,16 +24,8 @@ PUT_TABLE = "asset-table"
 PUT_REQUEST = "PutRequest"
 STRING_TAG = "S"
 
-DOCUMENT_SCHEMA = "map<string, array<map<string, struct<Item: map<string, map<string, string>>>>>>"
-
-REQUEST_COLUMNS = (
-    "file_name",
-    "table_name",
-    "position",
-    "request",
-    *ITEM_COLUMNS,
-    "errors",
-)
+REQUEST_SCHEMA = "map<string, struct<Item: map<string, map<string, string>>>>"
+DOCUMENT_SCHEMA = f"map<string, array<{REQUEST_SCHEMA}>>"
 
 
 def _relative_name(path: Column, folder: str) -> Column:
@@ -77,29 +70,24 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
     files = loads.select("file_name", "content")
     if dedupe:
         files = files.dropDuplicates(["file_name"])
-    doc = F.from_json("content", DOCUMENT_SCHEMA)
-    parsed = files.select("file_name", F.when(~F.exists(F.map_values(doc), F.isnull), doc).alias("doc"))
-
-    malformed = parsed.where(F.col("doc").isNull()).select(
-        "file_name",
-        F.lit(None).cast("string").alias("table_name"),
-        F.lit(None).cast("long").alias("position"),
-        F.lit(None).cast("string").alias("request"),
-        *[F.lit(None).cast("string").alias(c) for c in ITEM_COLUMNS],
-        F.array(F.lit("document:malformed")).alias("errors"),
+    doc = F.col("doc")
+    # A document that can't be loaded goes on as one request without a table.
+    unloadable = F.array(
+        F.struct(F.lit(None).cast("string").alias("key"), F.array(F.lit(None).cast(REQUEST_SCHEMA)).alias("value"))
     )
-
-    tables = parsed.where(F.col("doc").isNotNull()).select(
-        "file_name", F.explode("doc").alias("table_name", "requests")
+    lists = F.when(~F.exists(F.map_values(doc), F.isnull), F.map_entries(doc)).otherwise(unloadable)
+    tables = files.select("file_name", from_json_document(F.col("content"), DOCUMENT_SCHEMA).alias("doc")).select(
+        "file_name", F.inline(lists).alias("table_name", "requests")
     )
+    malformed = F.col("table_name").isNull()
     if table is not None:
-        tables = tables.where(F.col("table_name") == table)
+        tables = tables.where((F.col("table_name") == table) | malformed)
     requests = tables.select(
         "file_name", "table_name", F.posexplode("requests").alias("position", "req")
     ).select(
         "file_name",
         "table_name",
-        F.col("position").cast("long").alias("position"),
+        F.when(~malformed, F.col("position").cast("long")).alias("position"),
         F.get(F.map_keys("req"), F.lit(0)).alias("request"),
         F.col("req").getItem(PUT_REQUEST).getField("Item").alias("item"),
     )
@@ -117,7 +105,7 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
         F.filter(F.map_entries("item"), lambda e: ~tag_ok(e["value"])),
         lambda e: F.concat(e["key"], F.lit(":tag")),
     )
-    errors = F.when(
+    errors = F.when(malformed, F.array(F.lit("document:malformed"))).when(
         is_put,
         F.array_compact(
             F.concat(
@@ -130,7 +118,7 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
         ),
     ).otherwise(F.array(F.concat(F.lit("request:"), F.coalesce(F.col("request"), F.lit("")))))
 
-    flat = requests.select(
+    return requests.select(
         "file_name",
         "table_name",
         "position",
@@ -138,7 +126,6 @@ def read_put_requests(loads: DataFrame, table: str | None = None, dedupe: bool =
         *[value(c).alias(c) for c in ITEM_COLUMNS],
         errors.alias("errors"),
     )
-    return flat.unionByName(malformed).select(*REQUEST_COLUMNS)
 
 
 __all__ = ["LOAD_SCHEMA", "PUT_TABLE", "read_load_files", "read_load_stream", "read_put_requests"]

@@ -96,3 +96,13 @@ def test_one_empty_request_is_flagged_and_the_rest_is_read(spark):
 def test_document_with_a_null_list_is_malformed(spark):
     loads = _loads(spark, [("null.json", '{"asset-table": null}'), ("none.json", '{"asset-table": []}')])
     assert [(r.file_name, r.errors) for r in read_put_requests(loads).collect()] == [("null.json", ["document:malformed"])]
+
+
+def test_documents_that_are_not_json_are_malformed(spark):
+    # Near-JSON made up for the test.
+    good = '{"asset-table": [{"PutRequest": {"Item": {"item_id": {"S": "gate-4"}}}}]}'
+    texts = [good, good + " end", good + "]", good.replace('"', "'"), "{'asset-table':[]}", '{"asset-table":[]}', "[]", "{}", None, ""]
+    loads = spark.createDataFrame(list(enumerate(texts)), "file_name int, content string")
+    got = {(r.file_name, r.item_id): r.errors for r in read_put_requests(loads).collect()}
+    bad = {(i, None): ["document:malformed"] for i in (1, 2, 3, 4, 6, 8, 9)}
+    assert got == {(0, "gate-4"): []} | bad

@@ -30,6 +30,15 @@ PATCH_CASES = [
     ('"fault"', None, ["body:malformed"]),
     ("null", None, ["body:malformed"]),
     ('["fault"]', None, ["body:malformed"]),
+    # Near-JSON made up for the test: single quotes, text after the object, a raw tab, a repeated inner member.
+    ("{'status':'fault'}", None, ["body:malformed"]),
+    ('{"status":"fault"} trailing', None, ["body:malformed"]),
+    ('{"status":"fault"}]', None, ["body:malformed"]),
+    ('{"status":"fault"},"x"', None, ["body:malformed"]),
+    ('{"status":"fault"}{}', None, ["body:malformed"]),
+    ('{"status":"a\tb"}', None, ["body:malformed"]),
+    ('{"status":{"a":1,"a":2}}', None, ["status:type"]),
+    ('{"status":[{"a":1,"a":2}]}', None, ["status:type"]),
 ]
 
 
@@ -71,6 +80,8 @@ def test_create_bodies(spark):
         (9, _body(**{**FULL, "item_id": None, "image": [1], "status": None})),
         (10, '{"name":"a","name":"b","image":"i","status":"s","created_at":"c","updated_at":"u"}'),
         (11, _body(**{**FULL, "item_id": 12})),
+        (12, _body(**FULL).replace('"pump"', '{"a":1,"a":2}')),
+        (13, _body(**FULL) + " x"),
     ]
     df = spark.createDataFrame(cases, "seq bigint, body string")
     got = {r.seq: r for r in validate_items(df).collect()}
@@ -85,3 +96,5 @@ def test_create_bodies(spark):
     assert got[9].errors == ["image:type", "status:null", "item_id:null"]
     assert got[10].errors == [] and got[10].name == "b"
     assert got[11].errors == [] and got[11].item_id == "12"
+    assert got[12].errors == ["name:type"]
+    assert got[13].errors == ["body:malformed"]
