@@ -239,6 +239,19 @@ def reference_sql() -> dict[str, str]:
         "WHERE len(errors) = 0 AND item_id NOT IN (SELECT item_id FROM assets)",
         "patch_outcomes": PATCH_OUTCOMES_SQL,
         "stream_patch_outcomes": PATCH_OUTCOMES_SQL,
+        "snapshot_compaction": f"""WITH {VALIDATED_PATCHES}
+            SELECT pv.seq, pv.item_id,
+                   CASE WHEN len(pv.errors) > 0 THEN 'invalid' WHEN p.item_id IS NULL THEN 'not_found'
+                        WHEN pv.seq = latest.seq THEN 'folded' ELSE 'superseded' END AS fate,
+                   p.status, p.updated_at
+            FROM pv LEFT JOIN patched p ON p.item_id = pv.item_id LEFT JOIN latest ON latest.item_id = pv.item_id""",
+        "hot_key_report": """WITH r AS (
+              SELECT 'patch' AS source, seq, any_value(item_id) AS item_id FROM status_patches GROUP BY seq
+              UNION ALL SELECT 'lookup', seq, any_value(item_id) FROM key_lookups GROUP BY seq),
+            n AS (SELECT source, item_id, count(*) AS requests FROM r GROUP BY ALL),
+            t AS (SELECT source, count(*) AS total FROM r GROUP BY ALL)
+            SELECT source, item_id, requests, (requests * 200 + total - 1) // total AS salts
+            FROM n JOIN t USING (source) WHERE requests * 200 > total""",
         "status_history": f"""WITH {VALIDATED_PATCHES},
             applied AS (SELECT v.seq, v.item_id, v.status, v.ts, a.status AS stored
                         FROM valid v JOIN assets a USING (item_id))

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itemflow.schema import ITEM_COLUMNS
 from itemflow.session import new_run_dir
+from itemflow.sinks.batches import read_batches
 from itemflow.sinks.snapshot import write_snapshot
 from itemflow.sources.tables import read_stream_table, read_table
 from itemflow.streaming.bodies import fold_body_log, stream_asset_bodies
 from itemflow.streaming.bulk import fold_put_log, logged_puts, stream_bulk_loads
 from itemflow.streaming.lookups import stream_key_lookups
 from itemflow.streaming.patches import current_items, stream_patch_outcomes, stream_status_patches
-from itemflow.streaming.sinks import read_if_exists
+
+OUTCOME_COLUMNS = ("seq", "item_id", "outcome", "status", "updated_at")
 
 
 def run_stream_status_patches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -34,7 +36,10 @@ def run_stream_patch_outcomes(spark: SparkSession, data_dir: str, work_dir: str
     stream_patch_outcomes(
         read_stream_table(spark, data_dir, "status_patches"), assets, f"{run}/outcomes", f"{run}/checkpoint"
     )
-    return spark.read.parquet(f"{run}/outcomes").select("seq", "item_id", "outcome", "status", "updated_at")
+    outcomes = read_batches(spark, f"{run}/outcomes")
+    if outcomes is None:
+        outcomes = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'seq' else 'string'}" for c in OUTCOME_COLUMNS))
+    return outcomes.select(*OUTCOME_COLUMNS)
 
 
 def run_stream_key_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -45,7 +50,7 @@ def run_stream_key_lookups(spark: SparkSession, data_dir: str, work_dir: str | N
         read_stream_table(spark, data_dir, "key_lookups"), assets, f"{run}/answers", f"{run}/missing",
         f"{run}/checkpoint",
     )
-    answers = read_if_exists(spark, f"{run}/answers")
+    answers = read_batches(spark, f"{run}/answers")
     if answers is None:
         return spark.createDataFrame([], "seq bigint, " + ", ".join(f"{c} string" for c in ITEM_COLUMNS))
     return answers.select("seq", *ITEM_COLUMNS)
@@ -55,7 +60,7 @@ def run_stream_asset_bodies(spark: SparkSession, data_dir: str, work_dir: str |
     """Stream the create bodies through checked ingest, then fold the saves into a new snapshot."""
     run = work_dir or new_run_dir(spark, "stream_asset_bodies")
     stream_asset_bodies(read_stream_table(spark, data_dir, "asset_bodies"), run)
-    current = fold_body_log(read_table(spark, data_dir, "assets"), read_if_exists(spark, f"{run}/saves"))
+    current = fold_body_log(read_table(spark, data_dir, "assets"), read_batches(spark, f"{run}/saves"))
     return write_snapshot(current, f"{new_run_dir(spark, 'stream_asset_bodies')}/snapshot")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.json_values import from_json_document
 from itemflow.schema import ITEM_COLUMNS, LOAD_SCHEMA
+from itemflow.sources.tables import batch_limit
 
 # Name of the main asset table in load documents.
 PUT_TABLE = "asset-table"
@@ -46,9 +47,7 @@ def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_load_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load documents as files arrive in a folder, one row per file read whole."""
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(folder).select("value", "_metadata")
+    raw = reader.options(**batch_limit(max_files_per_trigger)).load(folder).select("value", "_metadata")
     return raw.select(
         _relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),

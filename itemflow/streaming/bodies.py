@@ -11,16 +11,15 @@ from itemflow.operators.dedupe import dedupe_deliveries
 from itemflow.operators.upsert import prepare_saves, put_items
 from itemflow.operators.validate import accepted, rejected, validate_items
 from itemflow.schema import ITEM_COLUMNS, KEY
-from itemflow.sinks.snapshot import path_exists
-from itemflow.streaming.sinks import append, run_batches, unseen
+from itemflow.sinks.batches import read_batches, seq_block, unseen, write_batch
+from itemflow.streaming.sinks import run_batches
 
 
 def run_salt(spark: SparkSession, work_dir: str) -> str:
     """The id salt of a streaming run, made on its first start and read back on restarts."""
     path = f"{work_dir}/salt"
-    if not path_exists(spark, path):
-        spark.createDataFrame([(new_salt(),)], "salt string").coalesce(1).write.text(path)
-    return spark.read.text(path).first()[0]
+    write_batch(spark.createDataFrame([(new_salt(),)], "salt string").coalesce(1), path, 0)
+    return read_batches(spark, path).first().salt
 
 
 def stream_asset_bodies(body_stream: DataFrame, work_dir: str, available_now: bool = True):
@@ -35,16 +34,17 @@ def stream_asset_bodies(body_stream: DataFrame, work_dir: str, available_now: bo
     log_path, quarantine_path = f"{work_dir}/saves", f"{work_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(dedupe_deliveries(batch), [log_path, quarantine_path], "seq")
+        fresh = unseen(dedupe_deliveries(batch), [log_path, quarantine_path], "seq", seq_block())
         checked = validate_items(fresh).persist()
         try:
             rows = accepted(checked).withColumn(KEY, fill_item_id(KEY, salt, "seq"))
             prepared = prepare_saves(rows, local_stamp("ts")).persist()
-            append(prepared.where(F.size("rules") == 0).select("seq", *ITEM_COLUMNS), log_path)
+            saves = prepared.where(F.size("rules") == 0).select("seq", *ITEM_COLUMNS)
+            write_batch(saves, log_path, batch_id, seq_block())
             quarantined = rejected(checked).select("seq", "ts", "errors").unionByName(
                 prepared.where(F.size("rules") > 0).select("seq", "ts", F.col("rules").alias("errors"))
             )
-            append(quarantined, quarantine_path)
+            write_batch(quarantined, quarantine_path, batch_id, seq_block())
             prepared.unpersist()
         finally:
             checked.unpersist()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from itemflow.operators.upsert import put_items
 from itemflow.schema import ITEM_COLUMNS
+from itemflow.sinks.batches import name_block, read_batches, unseen, write_batch
 from itemflow.sources.bulk import PUT_TABLE, read_put_requests
-from itemflow.streaming.sinks import append, read_if_exists, run_batches, unseen
+from itemflow.streaming.sinks import run_batches
 
 
 def stream_bulk_loads(load_stream: DataFrame, work_dir: str, available_now: bool = True):
@@ -22,20 +23,21 @@ def stream_bulk_loads(load_stream: DataFrame, work_dir: str, available_now: bool
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_name", "content").dropDuplicates(["file_name"])
-        append(read_put_requests(unseen(files, [log_path], "file_name"), dedupe=False), log_path)
+        fresh = unseen(files, [log_path], "file_name", name_block("file_name"))
+        write_batch(read_put_requests(fresh, dedupe=False), log_path, batch_id, name_block("file_name"))
 
     return run_batches(load_stream, handle, f"{work_dir}/checkpoint", available_now, None)
 
 
 def logged_puts(spark: SparkSession, work_dir: str, table: str = PUT_TABLE) -> DataFrame | None:
     """The valid put requests for ``table`` logged so far; None before the first batch."""
-    log = read_if_exists(spark, f"{work_dir}/requests")
+    log = read_batches(spark, f"{work_dir}/requests")
     return None if log is None else log.where((F.col("table_name") == table) & (F.size("errors") == 0))
 
 
 def flagged_requests(spark: SparkSession, work_dir: str) -> DataFrame | None:
     """The logged requests of any table, and files, that cannot be loaded; None before the first batch."""
-    log = read_if_exists(spark, f"{work_dir}/requests")
+    log = read_batches(spark, f"{work_dir}/requests")
     return None if log is None else log.where(F.size("errors") > 0)
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from itemflow.operators.dedupe import dedupe_deliveries
 from itemflow.operators.patches import apply_patches, latest_patches, patch_outcomes, valid_patches
 from itemflow.schema import ITEM_COLUMNS
-from itemflow.streaming.sinks import append, read_if_exists, run_batches, unseen
+from itemflow.sinks.batches import read_batches, seq_block, unseen, write_batch
+from itemflow.streaming.sinks import run_batches
 
 
 def stream_status_patches(patch_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
@@ -21,7 +21,7 @@ def stream_status_patches(patch_stream: DataFrame, log_path: str, checkpoint: st
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append(latest_patches(valid_patches(batch)).withColumn("batch", F.lit(batch_id)), log_path)
+        write_batch(latest_patches(valid_patches(batch)), log_path, batch_id)
 
     return run_batches(patch_stream, handle, checkpoint, available_now, None)
 
@@ -35,7 +35,7 @@ def fold_patch_log(items: DataFrame, log: DataFrame | None) -> DataFrame:
 
 def current_items(spark: SparkSession, items: DataFrame, log_path: str) -> DataFrame:
     """The snapshot folded with whatever the patch log holds so far."""
-    return fold_patch_log(items, read_if_exists(spark, log_path))
+    return fold_patch_log(items, read_batches(spark, log_path))
 
 
 def stream_patch_outcomes(
@@ -48,7 +48,7 @@ def stream_patch_outcomes(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(dedupe_deliveries(batch), [out_path], "seq")
-        append(patch_outcomes(items, fresh), out_path)
+        fresh = unseen(dedupe_deliveries(batch), [out_path], "seq", seq_block())
+        write_batch(patch_outcomes(items, fresh), out_path, batch_id, seq_block())
 
     return run_batches(patch_stream, handle, checkpoint, available_now, None)

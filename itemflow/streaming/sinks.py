@@ -1,44 +1,10 @@
-"""Replay-safe sinks for ``foreachBatch``."""
+"""Running a stream batch by batch with replay-safe outputs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from itemflow.sinks.snapshot import path_exists
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None before anything was written there."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def unseen(batch: DataFrame, outputs: list[str], key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` no earlier write to ``outputs`` holds.
-
-    Keys arrive roughly in order, so earlier outputs are read only within the
-    batch's key range; the range filter reaches the Parquet scan and skips
-    files and row groups outside it.
-    """
-    spark = batch.sparkSession
-    priors = [df for df in (read_if_exists(spark, p) for p in outputs) if df is not None]
-    if not priors:
-        return batch
-    lo, hi = batch.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return batch
-    seen = None
-    for prior in priors:
-        keys = prior.select(key).where(F.col(key).between(lo, hi))
-        seen = keys if seen is None else seen.unionByName(keys)
-    return batch.join(seen, key, "left_anti")
-
-
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet dataset."""
-    df.write.mode("append").parquet(path)
+from pyspark.sql import DataFrame
 
 
 def run_batches(

@@ -7,13 +7,18 @@ import os
 import shutil
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from itemflow.operators.lookup import get_items
 from itemflow.operators.patches import patch_items, patch_outcomes
 from itemflow.operators.upsert import put_items
+from itemflow.plans import ingest, patching, streams
+from itemflow.plans import lookups as lookup_jobs
 from itemflow.plans.ingest import ingest_bodies
 from itemflow.schema import BODY_SCHEMA, ITEM_COLUMNS, LOAD_SCHEMA
+from itemflow.sinks import batches
 from itemflow.sinks.snapshot import write_snapshot
 from itemflow.sources.bulk import read_load_stream, read_put_requests
 from itemflow.sources.tables import read_stream_table, read_table
@@ -142,3 +147,54 @@ def test_bulk_stream_of_files_equals_batch_load(spark, sf0001, scratch):
     assert _rows(flagged) == _rows(read_put_requests(loads).where(F.size("errors") > 0).select(*flagged.columns))
     snapshot = write_snapshot(current, os.path.join(scratch, "snap"))
     assert snapshot.count() == expected.count()
+
+
+JOBS = {
+    "status_patches": (streams.run_stream_status_patches, patching.run_patch_assets),
+    "patch_outcomes": (streams.run_stream_patch_outcomes, patching.run_patch_outcomes),
+    "key_lookups": (streams.run_stream_key_lookups, lookup_jobs.run_serve_key_lookups),
+    "bulk_loads": (streams.run_stream_bulk_loads, ingest.run_bulk_load_assets),
+    "asset_bodies": (streams.run_stream_asset_bodies, ingest.run_ingest_asset_bodies),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_stream_jobs_resume_after_a_stop_at_any_write(spark, sf0001, scratch, monkeypatch, name):
+    stream_job, batch_job = JOBS[name]
+    mark, stops = batches._mark, []
+
+    def stopping(session, folder, schema):
+        # Each output stops once, after its files are there and before it counts.
+        output = folder.split("/batch=")[0]
+        if output not in stops:
+            stops.append(output)
+            raise RuntimeError("stopped")
+        mark(session, folder, schema)
+
+    monkeypatch.setattr(batches, "_mark", stopping)
+    for _ in range(5):
+        try:
+            found = stream_job(spark, sf0001, scratch)
+            break
+        except (RuntimeError, StreamingQueryException):
+            continue
+    expected = batch_job(spark, sf0001)
+    assert stops
+    if name == "asset_bodies":
+        # Fresh ids differ from run to run.
+        assert _rows(found.drop("item_id").fillna("-")) == _rows(expected.drop("item_id").fillna("-"))
+    else:
+        assert _rows(found.fillna("-")) == _rows(expected.fillna("-"))
+    again = stream_job(spark, sf0001, scratch)
+    assert _rows(again.fillna("-")) == _rows(found.fillna("-"))
+
+
+def test_a_late_row_does_not_widen_the_read(spark, scratch):
+    old = spark.range(0, 50, 1).select(F.col("id").alias("seq"))
+    batches.write_batch(old, scratch, 0, batches.seq_block(size=10))
+    late = spark.createDataFrame([(3,), (47,), (99,)], "seq long")
+    fresh = batches.unseen(late, [scratch], "seq", batches.seq_block(size=10))
+    assert [r.seq for r in fresh.collect()] == [99]
+    read = batches.read_batches(spark, scratch, blocks=[0, 4, 9])
+    assert sorted({r.seq // 10 for r in read.collect()}) == [0, 4]
+    assert "PartitionFilters: [block" in read._jdf.queryExecution().executedPlan().toString()
