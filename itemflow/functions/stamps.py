@@ -28,3 +28,10 @@ def local_stamp_from_instant(ts: Column | str, offset_hours: int = STAMP_OFFSET_
     seconds = F.unix_seconds(ts) + F.lit(offset_hours * 3600)
     wall = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return F.substring(wall.cast("string"), 1, 19)
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds of a ``timestamp_ntz`` since the start of 1970, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    passed = (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second")
+    return (passed.cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -2,11 +2,11 @@
 
 Each lookup of key k at time t sees the valid patch of k with the greatest
 ``seq`` among those with ``ts <= t``. Ordering all events of a key in one
-task would put a hot key's whole history in one task, so the events are cut
-into time buckets: a running best within each (key, bucket) gives the part of
-the answer from the lookup's own bucket, and a running best over a small
-per-(key, bucket) table gives the part from all earlier buckets. Both are
-``max_by`` on ``seq``, which combines in any order.
+task would put a hot key's whole history in one task, so the time of such a key
+is cut where its parts hold about as many events as a partition. A running best
+within each part gives the answer from the lookup's own part, and one small
+table has the best of all parts before it. Both are ``max_by`` on ``seq``,
+which combines in any order.
 """
 
 from __future__ import annotations
@@ -14,54 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from itemflow.functions.stamps import wall_micros
+from itemflow.operators.timeline import earlier_blocks, in_time_blocks, time_bounds
 from itemflow.schema import KEY
 
-# Width of the time buckets; a hot key's events within one bucket are ordered by one task.
-BUCKET_UNIT = "hour"
-
 
 def _better(a, b):
     return F.when(a.isNull(), b).when(b.isNull(), a).when(a["seq"] >= b["seq"], a).otherwise(b)
 
 
 def latest_patch_as_of(
-    probes: DataFrame, valid: DataFrame, key: str = KEY, bucket_unit: str = BUCKET_UNIT
+    probes: DataFrame, valid: DataFrame, key: str = KEY, requests: DataFrame | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Each probe row (``key``, ``ts``, ``seq``, ...) with ``_best``: the struct
-    ``(seq, ts, status)`` of the winning patch at or before its ``ts``, or null."""
+    ``(seq, ts, status)`` of the winning patch at or before its ``ts``, or null.
+
+    ``requests`` has the ``key`` and ``ts`` of all events where they are cheaper
+    to read than from the two inputs; they only decide where time is cut.
+    """
     row_type = probes.select(F.struct(*probes.columns)).schema[0].dataType
     patch_events = valid.select(
         key,
-        "ts",
+        wall_micros("ts").alias("at"),
         F.lit(0).alias("_kind"),
-        F.col("seq").alias("_order"),
         F.struct("seq", "ts", "status").alias("_patch"),
         F.lit(None).cast(row_type).alias("_probe"),
     )
     probe_events = probes.select(
         key,
-        "ts",
+        wall_micros("ts").alias("at"),
         F.lit(1).alias("_kind"),
-        F.col("seq").alias("_order"),
         F.lit(None).cast("struct<seq:bigint,ts:timestamp_ntz,status:string>").alias("_patch"),
         F.struct(*probes.columns).alias("_probe"),
     )
-    events = patch_events.unionByName(probe_events).withColumn("_bucket", F.date_trunc(bucket_unit, "ts"))
+    if requests is None:
+        requests = probes.select(key, "ts").union(valid.select(key, "ts"))
+    bounds = time_bounds(requests, key, partitions=partitions)
+    events = in_time_blocks(patch_events.unionByName(probe_events), bounds, key)
 
     # Patches at the same instant as a probe count for it, so they sort first.
-    running = Window.partitionBy(key, "_bucket").orderBy("ts", "_kind", "_order").rowsBetween(
+    running = Window.partitionBy(key, "block").orderBy("at", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    in_bucket = events.withColumn("_here", F.max_by("_patch", "_patch.seq").over(running)).where(
-        F.col("_kind") == 1
-    )
-
-    buckets = events.groupBy(key, "_bucket").agg(F.max_by("_patch", "_patch.seq").alias("_bucket_best"))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = buckets.select(
-        key, "_bucket", F.max_by("_bucket_best", "_bucket_best.seq").over(earlier).alias("_before")
-    )
-
-    return in_bucket.join(before, [key, "_bucket"], "inner").select(
-        "_probe.*", _better(F.col("_here"), F.col("_before")).alias("_best")
+    here = events.withColumn("_here", F.max_by("_patch", "_patch.seq").over(running)).where(F.col("_kind") == 1)
+    earlier = earlier_blocks(events, bounds, F.col("_patch"), F.col("_patch.seq"), key)
+    return here.join(F.broadcast(earlier), [key, "block"], "left").select(
+        "_probe.*", _better(F.col("_here"), F.col("earlier")).alias("_best")
     )

@@ -36,8 +36,9 @@ def run_lookups_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup answered with the table as it stood at its own arrival time."""
     assets = read_table(spark, data_dir, "assets")
     found = get_items(assets, _lookups(spark, data_dir))
-    valid = valid_patches(read_table(spark, data_dir, "status_patches"))
-    seen = latest_patch_as_of(found, valid)
+    patches = read_table(spark, data_dir, "status_patches")
+    requests = patches.select(KEY, "ts").union(read_table(spark, data_dir, "key_lookups").select(KEY, "ts"))
+    seen = latest_patch_as_of(found, valid_patches(patches), requests=requests)
     hit = F.col("_best").isNotNull()
     return seen.select(
         "seq",

@@ -245,6 +245,35 @@ def reference_sql() -> dict[str, str]:
                         WHEN pv.seq = latest.seq THEN 'folded' ELSE 'superseded' END AS fate,
                    p.status, p.updated_at
             FROM pv LEFT JOIN patched p ON p.item_id = pv.item_id LEFT JOIN latest ON latest.item_id = pv.item_id""",
+        "fault_downtime": f"""WITH {VALIDATED_PATCHES},
+            e AS (SELECT item_id, ts, seq, status FROM valid WHERE item_id IN (SELECT item_id FROM assets)
+                  UNION ALL SELECT item_id, TIMESTAMP '1900-01-01', -1, status FROM assets),
+            m AS (SELECT *, max(seq) OVER (PARTITION BY item_id ORDER BY ts, seq DESC
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM e),
+            i AS (SELECT item_id, coalesce(status = 'fault', false) AS down,
+                         greatest(ts, TIMESTAMP '2024-01-01') AS a,
+                         least(coalesce(lead(ts) OVER (PARTITION BY item_id ORDER BY ts), TIMESTAMP '2025-01-01'),
+                               TIMESTAMP '2025-01-01') AS b
+                  FROM m WHERE best IS NULL OR seq > best),
+            g AS (SELECT *, sum(CASE WHEN down THEN 0 ELSE 1 END) OVER (PARTITION BY item_id ORDER BY a, b) AS spell
+                  FROM i WHERE b > a),
+            s AS (SELECT item_id, sum(date_diff('microsecond', a, b)) AS us FROM g WHERE down GROUP BY item_id, spell)
+            SELECT a.item_id, count(us) AS faults, coalesce(sum(us), 0)::BIGINT AS down_us,
+                   coalesce(max(us), 0)::BIGINT AS longest_us
+            FROM assets a LEFT JOIN s USING (item_id) GROUP BY a.item_id""",
+        "fleet_status_by_day": f"""WITH {VALIDATED_PATCHES},
+            days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS day),
+            e AS (SELECT item_id, ts, seq, status FROM valid WHERE item_id IN (SELECT item_id FROM assets)
+                  UNION ALL SELECT item_id, TIMESTAMP '1900-01-01', -1, status FROM assets),
+            m AS (SELECT *, max(seq) OVER (PARTITION BY item_id ORDER BY ts, seq DESC
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM e),
+            i AS (SELECT status, ts AS a, coalesce(lead(ts) OVER (PARTITION BY item_id ORDER BY ts), TIMESTAMP '2100-01-01') AS b
+                  FROM m WHERE best IS NULL OR seq > best),
+            c AS (SELECT day, status FROM days JOIN i ON i.a < day + INTERVAL 1 DAY AND i.b >= day + INTERVAL 1 DAY)
+            SELECT day, count(*) FILTER (status = 'undetermined') AS undetermined,
+                   count(*) FILTER (status = 'normal') AS normal, count(*) FILTER (status = 'fault') AS fault,
+                   count(*) FILTER (status IS NULL OR status NOT IN ('undetermined', 'normal', 'fault')) AS other
+            FROM c GROUP BY day""",
         "hot_key_report": """WITH r AS (
               SELECT 'patch' AS source, seq, any_value(item_id) AS item_id FROM status_patches GROUP BY seq
               UNION ALL SELECT 'lookup', seq, any_value(item_id) FROM key_lookups GROUP BY seq),

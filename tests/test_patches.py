@@ -133,11 +133,12 @@ def test_as_of_lookup_matches_brute_force(spark):
         "seq bigint, ts timestamp_ntz, item_id string",
     )
     vrows = valid.collect()
-    for unit in ("minute", "hour", "year"):
-        got = {r.seq: (r._best.seq if r._best else None) for r in latest_patch_as_of(probes, valid, bucket_unit=unit).collect()}
+    # From one part per key to parts of a few events.
+    for partitions in (1, 3, 40):
+        got = {r.seq: (r._best.seq if r._best else None) for r in latest_patch_as_of(probes, valid, partitions=partitions).collect()}
         for p in probes.collect():
             seen = [v.seq for v in vrows if v.item_id == p.item_id and v.ts <= p.ts]
-            assert got[p.seq] == (max(seen) if seen else None), (unit, p)
+            assert got[p.seq] == (max(seen) if seen else None), (partitions, p)
 
 
 def test_latest_per_key_keeps_unknown_keys(spark):
