@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.operators.dedupe import dedupe_deliveries
+from itemflow.operators.lookup import missing_keys
+from itemflow.operators.near_miss import near_miss_keys
+from itemflow.operators.patches import missing_patch_keys
 from itemflow.operators.skew import hot_keys
 from itemflow.schema import KEY
 from itemflow.sources.tables import read_table
@@ -30,3 +33,14 @@ def run_hot_key_report(spark: SparkSession, data_dir: str, partitions: int = PAR
         for source, table in REQUEST_TABLES.items()
     ]
     return reports[0].unionByName(reports[1])
+
+
+def run_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored asset that patches and lookups with an unknown key probably meant, so that they can be repaired."""
+    assets = read_table(spark, data_dir, "assets")
+    lookups = dedupe_deliveries(read_table(spark, data_dir, "key_lookups").select("seq", KEY))
+    missing = {
+        "patches": missing_patch_keys(assets, read_table(spark, data_dir, "status_patches")),
+        "lookups": missing_keys(assets, lookups),
+    }
+    return near_miss_keys(assets, missing)

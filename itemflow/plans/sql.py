@@ -159,6 +159,12 @@ SELECT 1::BIGINT, '{{"data":[]}}' WHERE NOT EXISTS (SELECT 1 FROM pages)
 """
 
 
+def _plain(key: str) -> str:
+    """A key without blanks around it, in lower case, without leading zeros before a digit."""
+    bare = f"lower(trim({key}, ' ' || chr(9) || chr(10) || chr(13) || chr(8203)))"
+    return f"CASE WHEN regexp_matches({bare}, '^0+[0-9]') THEN regexp_replace({bare}, '^0+([0-9])', '\\1') ELSE {bare} END"
+
+
 PATCH_ASSETS_SQL = f"WITH {VALIDATED_PATCHES} SELECT {ITEM} FROM patched"
 
 PATCH_OUTCOMES_SQL = f"""WITH {VALIDATED_PATCHES}
@@ -274,6 +280,14 @@ def reference_sql() -> dict[str, str]:
                    count(*) FILTER (status = 'normal') AS normal, count(*) FILTER (status = 'fault') AS fault,
                    count(*) FILTER (status IS NULL OR status NOT IN ('undetermined', 'normal', 'fault')) AS other
             FROM c GROUP BY day""",
+        "near_miss_keys": f"""WITH {VALIDATED_PATCHES},
+            u AS (SELECT item_id, 1 AS p, 0 AS l FROM valid
+                  UNION ALL SELECT any_value(item_id), 0, 1 FROM key_lookups GROUP BY seq),
+            m AS (SELECT item_id, {_plain('item_id')} AS plain, sum(p)::BIGINT AS patches, sum(l)::BIGINT AS lookups
+                  FROM u WHERE item_id NOT IN (SELECT item_id FROM assets) GROUP BY item_id)
+            SELECT m.item_id, min(a.item_id) AS stored_id, count(*) AS candidates, any_value(patches) AS patches,
+                   any_value(lookups) AS lookups
+            FROM m JOIN (SELECT item_id, {_plain('item_id')} AS plain FROM assets) a USING (plain) GROUP BY m.item_id""",
         "hot_key_report": """WITH r AS (
               SELECT 'patch' AS source, seq, any_value(item_id) AS item_id FROM status_patches GROUP BY seq
               UNION ALL SELECT 'lookup', seq, any_value(item_id) FROM key_lookups GROUP BY seq),
