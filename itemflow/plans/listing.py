@@ -21,12 +21,13 @@ from itemflow.operators.order import (
     sort_updated_desc,
 )
 from itemflow.operators.patches import update_status
+from itemflow.operators.repair import repair_items, repairs
 from itemflow.operators.skew import bounded_broadcast
 from itemflow.plans.clock import RUN_NOW
 from itemflow.schema import ITEM_COLUMNS
 from itemflow.session import new_run_dir
 from itemflow.sinks.json import PAGE_SIZE, to_json_pages, to_json_records, write_json_records
-from itemflow.sinks.snapshot import write_items
+from itemflow.sinks.snapshot import write_items, write_new, write_snapshot
 from itemflow.sources.tables import read_table
 
 
@@ -131,3 +132,14 @@ def run_write_clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rule-keeping assets as a key-ordered snapshot; failing rows go to quarantine."""
     run = new_run_dir(spark, "write_clean_snapshot")
     return write_items(_assets(spark, data_dir), f"{run}/snapshot", quarantine=f"{run}/quarantine")
+
+
+def run_repair_stored_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair dirty stamps and status names of stored assets, so that listings sort by time and states count rightly.
+
+    Each changed value is reported with its old text beside the new snapshot.
+    """
+    assets = _assets(spark, data_dir)
+    run = new_run_dir(spark, "repair_stored_assets")
+    write_new(repairs(assets), f"{run}/repairs")
+    return write_snapshot(repair_items(assets), f"{run}/snapshot")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemflow.functions.stamps import local_stamp
 from itemflow.operators.dedupe import dedupe_deliveries
-from itemflow.operators.order import UPDATED_DESC, sort_items, top_items
+from itemflow.operators.order import UPDATED_DESC, sort_items, top_items, with_position
 from itemflow.operators.patches import (
     apply_patches,
     items_as_of,
@@ -21,7 +22,7 @@ from itemflow.operators.validate import validate_patches
 from itemflow.plans.clock import AS_OF
 from itemflow.schema import ITEM_COLUMNS, KEY
 from itemflow.session import new_run_dir
-from itemflow.sinks.json import PAGE_SIZE, to_json_pages
+from itemflow.sinks.json import PAGE_SIZE, to_json_pages, to_load_documents
 from itemflow.sinks.snapshot import write_new, write_snapshot
 from itemflow.sources.tables import read_table
 
@@ -102,3 +103,10 @@ def run_latest_updated_after_patches(spark: SparkSession, data_dir: str, k: int
 def run_patched_json_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Apply all patches, then the newest-updated-first listing as paged JSON."""
     return to_json_pages(sort_items(patched_assets(spark, data_dir), UPDATED_DESC), page_size)
+
+
+def run_export_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all patches, then write the table as bulk-load documents that the store can take back."""
+    documents = to_load_documents(with_position(patched_assets(spark, data_dir), [F.col(KEY).asc()]))
+    path = write_new(documents, f"{new_run_dir(spark, 'export_load_documents')}/documents")
+    return spark.read.schema(documents.schema).parquet(path)

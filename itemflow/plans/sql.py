@@ -165,6 +165,20 @@ def _plain(key: str) -> str:
     return f"CASE WHEN regexp_matches({bare}, '^0+[0-9]') THEN regexp_replace({bare}, '^0+([0-9])', '\\1') ELSE {bare} END"
 
 
+def _repaired(stamp: str) -> str:
+    """A readable stamp in the store's form and time."""
+    bare = f"trim({stamp}, ' ' || chr(9) || chr(10) || chr(13))"
+    groups = "['y', 's', 'm', 'd', 'h', 'n', 'e', 'z']"
+    form = "^([0-9]{4})([-/])([0-9]{2})[-/]([0-9]{2})[ T]([01][0-9]|2[0-3]):([0-5][0-9])(?::([0-5][0-9])(?:[.][0-9]+)?)?(Z?)$"
+    found = f"regexp_extract({bare}, '{form}', {groups})"
+    text = "f.y || '-' || f.m || '-' || f.d || ' ' || f.h || ':' || f.n || ':' || CASE f.e WHEN '' THEN '00' ELSE f.e END"
+    return f"""CASE WHEN regexp_full_match({bare}, '[0-9]{{10}}')
+        THEN strftime(make_timestamp({bare}::BIGINT * 1000000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S')
+        ELSE (SELECT strftime(try_cast({text} AS TIMESTAMP) + CASE f.z WHEN 'Z' THEN INTERVAL 8 HOUR ELSE INTERVAL 0 HOUR END,
+                              '%Y-%m-%d %H:%M:%S')
+              FROM (SELECT {found} AS f) WHERE f.s = substr({bare}, 8, 1)) END"""
+
+
 PATCH_ASSETS_SQL = f"WITH {VALIDATED_PATCHES} SELECT {ITEM} FROM patched"
 
 PATCH_OUTCOMES_SQL = f"""WITH {VALIDATED_PATCHES}
@@ -288,6 +302,10 @@ def reference_sql() -> dict[str, str]:
             SELECT m.item_id, min(a.item_id) AS stored_id, count(*) AS candidates, any_value(patches) AS patches,
                    any_value(lookups) AS lookups
             FROM m JOIN (SELECT item_id, {_plain('item_id')} AS plain FROM assets) a USING (plain) GROUP BY m.item_id""",
+        "repair_stored_assets": f"""SELECT item_id, name, image,
+                   CASE WHEN regexp_matches(status, '^[ \\t\\n\\r]*(?i:undetermined|normal|fault)[ \\t\\n\\r]*$')
+                        THEN lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) ELSE status END AS status,
+                   {_repaired('created_at')} AS created_at, {_repaired('updated_at')} AS updated_at FROM assets""",
         "hot_key_report": """WITH r AS (
               SELECT 'patch' AS source, seq, any_value(item_id) AS item_id FROM status_patches GROUP BY seq
               UNION ALL SELECT 'lookup', seq, any_value(item_id) FROM key_lookups GROUP BY seq),

@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.schema import ITEM_OUT_COLUMNS, KEY
+from itemflow.schema import ITEM_COLUMNS, ITEM_OUT_COLUMNS, KEY
 from itemflow.sinks.snapshot import path_exists
+from itemflow.sources.bulk import PUT_REQUEST, PUT_TABLE, STRING_TAG
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 PAGE_SIZE = 1000
 
+# The most write requests that a key-value store takes in one call.
+LOAD_REQUESTS = 25
+
 
 def to_json_records(df: DataFrame, key: str = KEY) -> DataFrame:
     """``item_id, record``: each row as one JSON object in response order."""
@@ -51,3 +55,19 @@ def to_json_pages(positioned: DataFrame, page_size: int = PAGE_SIZE, pos: str =
         F.lit(1).cast("long").alias("page"), F.lit('{"data":[]}').alias("doc")
     ).join(docs.select("page"), "page", "left_anti")
     return docs.unionByName(empty)
+
+
+def to_load_documents(positioned: DataFrame, requests: int = LOAD_REQUESTS, pos: str = "pos") -> DataFrame:
+    """``doc, content``: bulk-load documents of up to ``requests`` rows each in ``pos`` order, numbered from 1.
+
+    They give back the same rows when read as write requests. A null is left
+    out of its row. An empty input gives no document.
+    """
+    values = [F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias(STRING_TAG))).alias(c) for c in ITEM_COLUMNS]
+    request = F.struct(F.struct(F.struct(*values).alias("Item")).alias(PUT_REQUEST))
+    rows = positioned.select(
+        (F.floor((F.col(pos) - 1) / requests) + 1).alias("doc"), F.struct(F.col(pos).alias("p"), request.alias("r")).alias("_e")
+    )
+    documents = rows.groupBy("doc").agg(F.sort_array(F.collect_list("_e")).alias("_rows"))
+    puts = F.transform("_rows", lambda e: e["r"])
+    return documents.select("doc", F.to_json(F.struct(puts.alias(PUT_TABLE))).alias("content"))
