@@ -7,9 +7,12 @@ that come first in a common order of each. Documents connected by such n-grams
 form a block, and each block's product is accumulated over slices of n-grams.
 Blocks of many documents are cut into pairs of smaller blocks.
 
-The order puts n-grams first that few documents hold, by a table of counts of
-fixed size. So a passage that many documents share does not connect them.
-Documents with equal n-gram sets count as one throughout.
+The order puts n-grams first that few documents hold. So a passage that many
+documents share does not connect them, and a document with enough n-grams of
+its own meets no other. To learn how many documents hold each n-gram, every
+task sends its n-grams to the blocks of the key space that they fall into, and
+gets back those that others hold too. Documents with equal n-gram sets count as
+one from there on.
 """
 
 from __future__ import annotations
@@ -28,10 +31,8 @@ from itemflow.llm.text import BASE, Texts, chunks, mix, owner, windows
 
 WORDS = 5
 MIN_PERCENT = 80
-# Cells of the table of counts; n-grams that share a cell are counted together.
-CELL_BITS = 22
-# Bytes that an n-gram is set back by in the common order, for each standard deviation of its cell.
-SETBACK = 8
+# Upper bytes of an n-gram's hash that stand for it while n-grams are counted.
+KEY_BYTES = 6
 # Documents in one block of a matrix product, and n-grams in one slice of it.
 BLOCK_DOCUMENTS = 2_500
 SLICE_GRAMS = 2_048
@@ -44,8 +45,8 @@ MAX_TABLE_BYTES = 256 << 20
 HELD_GRAMS = 1_500_000
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text, text after text, the index where each text's begin, and their bytes.
+def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, text after text, and the index where each text's begin.
 
     A text with fewer words than an n-gram has its whole sequence as its only one.
     """
@@ -64,12 +65,10 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams = np.concatenate((grams, mix(np.concatenate([np.zeros(0, np.uint64), *whole]))))
     of = np.concatenate((of, short))
     order = np.lexsort((grams, of))
-    letters = np.concatenate(([0], np.cumsum(ends - starts)))
-    sizes = np.concatenate((letters[at + WORDS] - letters[at], np.zeros(len(short), np.int64)))
-    grams, of, sizes = grams[order], of[order], sizes[order]
+    grams, of = grams[order], of[order]
     fresh = np.ones(len(grams), bool)
     fresh[1:] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
-    return grams[fresh], np.searchsorted(of[fresh], np.arange(len(texts) + 1)), sizes[fresh]
+    return grams[fresh], np.searchsorted(of[fresh], np.arange(len(texts) + 1))
 
 
 def set_ids(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -78,49 +77,113 @@ def set_ids(grams: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return mix(sums[begins[1:]] - sums[begins[:-1]] + np.diff(begins).astype(np.uint64)).view(np.int64)
 
 
-def cell_counts(documents: DataFrame) -> np.ndarray:
-    """How many documents hold an n-gram of each cell, added up over all documents."""
-    blocks = 64
-    cells = 1 << CELL_BITS
+def _narrow(grams: np.ndarray) -> bytes:
+    """The upper bytes of each hash."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES :].tobytes()
+
+
+def _widened(data: pa.Scalar) -> np.ndarray:
+    upper = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, KEY_BYTES)
+    whole = np.zeros((len(upper), 8), np.uint8)
+    whole[:, 8 - KEY_BYTES :] = upper
+    return whole.view(np.uint64).ravel()
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers in ascending order, which take about a byte each."""
+    return pa.compress(np.diff(numbers, prepend=0).astype(np.uint32).tobytes(), "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(cells, np.uint32)
+
+def _spread(data: pa.Scalar, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(data.as_buffer(), 4 * count, "zstd"), np.uint32).astype(np.int64))
+
+
+def shared_grams(documents: DataFrame) -> DataFrame:
+    """The n-grams that several sets hold, sent back to where the sets came from.
+
+    Each shipment is a number of sets that one task has sent off together.
+    Rows are ``shipment, owners, grams, holders``: the places of the owners in
+    the shipment, their shared n-grams and how many sets hold each. One row of
+    each shipment has its ``nodes`` and ``sizes`` instead.
+    """
+    blocks = key_blocks(documents.sparkSession)
+    names = ["block", "shipment", "owners", "grams", "holders", "nodes", "sizes"]
+    schema = "block int, shipment long, owners binary, grams binary, holders binary, nodes binary, sizes binary"
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
+        return pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+    def ship(held: dict[int, np.ndarray]) -> pa.RecordBatch:
+        nodes = np.array(list(held), np.int64)
+        sizes = np.array([len(grams) for grams in held.values()], np.uint32)
+        grams = np.concatenate(list(held.values()))
+        # Equal shipments share a number, so a task that runs again sends the same.
+        place = np.arange(len(nodes), dtype=np.uint64)
+        shipment = int(mix(nodes.view(np.uint64) + place * BASE).sum(dtype=np.uint64).view(np.int64))
+        owners = np.repeat(np.arange(len(nodes)), sizes)
+        block = block_of(grams, blocks)
+        order = np.argsort(block, kind="stable")
+        grams, owners = grams[order], owners[order]
+        cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+        rows = [
+            (int(b), shipment, _squeezed(owners[cuts[b] : cuts[b + 1]]), _narrow(grams[cuts[b] : cuts[b + 1]]), None, None, None)
+            for b in np.flatnonzero(np.diff(cuts))
+        ]
+        return batch_of([*rows, (-1 - abs(shipment) % blocks, shipment, None, None, None, nodes.tobytes(), sizes.tobytes())])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
         for batch in batches:
             for _, _, texts in chunks(batch.column("text")):
-                grams, _, _ = shingle_sets(texts)
-                table += np.bincount((grams >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=cells).astype(np.uint32)
-        rows = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(table, blocks)]
-        yield pa.record_batch([pa.array(np.arange(blocks, dtype=np.int32)), pa.array(rows, pa.binary())], ["block", "counts"])
-
-    def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells // blocks, np.uint32)
-        for table in tables:
-            for row in table.column("counts"):
-                total += np.frombuffer(pa.decompress(row.as_buffer(), total.nbytes, "zstd"), np.uint32)
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
-
-    schema = "block int, counts binary"
-    parts = documents.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toArrow()
-    table = np.zeros((blocks, cells // blocks), np.uint32)
-    for block, row in zip(parts["block"].to_pylist(), parts["counts"], strict=True):
-        table[block] = np.frombuffer(row.as_buffer(), np.uint32)
-    return table.ravel()
-
-
-def leading_grams(grams: np.ndarray, begins: np.ndarray, letters: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Which n-grams lead their text's set: as many as a similar set cannot all lack.
-
-    Long n-grams come first, for they hold rare words. Each standard deviation
-    that a cell's count lies above the usual sets an n-gram back by some bytes.
+                grams, begins = shingle_sets(texts)
+                for row, node in enumerate(set_ids(grams, begins).tolist()):
+                    own = grams[begins[row] : begins[row + 1]]
+                    if len(own) and node not in held:
+                        held[node] = own.copy()
+                        size += len(own)
+                if size >= HELD_GRAMS:
+                    yield ship(held)
+                    held, size = {}, 0
+        if size:
+            yield ship(held)
+
+    def answer(block: pa.Table) -> pa.Table:
+        if block["block"][0].as_py() < 0:
+            return block
+        grams = [_widened(x) for x in block["grams"]]
+        keys = np.concatenate(grams)
+        order = np.argsort(keys)
+        ordered = keys[order]
+        heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        counts = np.diff(np.append(heads, len(keys)))
+        holders = np.empty(len(keys), np.uint16)
+        holders[order] = np.repeat(np.minimum(counts, 2**16 - 1), counts)
+        rows, at = [], 0
+        for shipment, owners, own in zip(block["shipment"], block["owners"], grams, strict=True):
+            number = holders[at : at + len(own)]
+            several = number > 1
+            at += len(own)
+            if several.any():
+                places = _squeezed(_spread(owners, len(own))[several])
+                rows.append((0, shipment.as_py(), places, _narrow(own[several]), number[several].tobytes(), None, None))
+        return pa.Table.from_batches([batch_of(rows)])
+
+    sent = documents.select("text").mapInArrow(send, schema)
+    return sent.groupBy("block").applyInArrow(answer, schema).drop("block")
+
+
+def leading_grams(owners: np.ndarray, grams: np.ndarray, holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which shared n-grams lead their set: with all unshared ones, as many as a similar set cannot all lack.
+
+    Those that few sets hold come first.
     """
-    sizes = np.diff(begins)
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    usual = cells.mean()
-    above = (cells[grams >> np.uint64(64 - CELL_BITS)] - usual) / np.sqrt(usual + 1)
-    order = np.lexsort((grams, SETBACK * np.maximum(np.floor(above), 0) - letters, of))
-    lead = sizes - -(-MIN_PERCENT * sizes // 100) + 1
+    shared = np.bincount(owners, minlength=len(sizes))
+    lead = sizes - -(-MIN_PERCENT * sizes // 100) + 1 - (sizes - shared)
+    order = np.lexsort((grams, holders, owners))
+    begins = np.cumsum(shared) - shared
     leading = np.zeros(len(grams), bool)
-    leading[order] = np.arange(len(grams)) - begins[:-1][of] < lead[of]
+    leading[order] = np.arange(len(grams)) - begins[owners[order]] < lead[owners[order]]
     return leading
 
 
@@ -146,21 +209,18 @@ def _chains(keys: np.ndarray, classes: np.ndarray, nodes: np.ndarray) -> tuple[n
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0), order[heads]
 
 
-def candidate_edges(documents: DataFrame, cells: np.ndarray) -> DataFrame:
+def candidate_edges(documents: DataFrame) -> DataFrame:
     """Edges ``a, b`` that connect all sets with a leading n-gram in common.
 
-    Every task first connects its own sets and passes on one for each n-gram and size,
+    Every shipment first connects its own sets and passes on one for each n-gram and size,
     so an n-gram that very many documents hold takes up little more than the others.
     Sets of too different sizes are not connected.
     """
-    spark = documents.sparkSession
-    blocks = key_blocks(spark)
-    shared = spark.sparkContext.broadcast(cells)
+    blocks = key_blocks(documents.sparkSession)
     names = ["block", "keys", "classes", "nodes"]
     schema = "block int, keys binary, classes binary, nodes binary"
 
-    def ship(keys: list[np.ndarray], classes: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        keys, classes, nodes = np.concatenate(keys), np.concatenate(classes), np.concatenate(nodes)
+    def ship(keys: np.ndarray, classes: np.ndarray, nodes: np.ndarray) -> pa.Table:
         pairs, first = _chains(keys, classes, nodes)
         keys, classes, nodes = keys[first], classes[first], nodes[first]
         cuts = np.searchsorted(block_of(keys, blocks), np.arange(blocks + 1))
@@ -170,23 +230,21 @@ def candidate_edges(documents: DataFrame, cells: np.ndarray) -> DataFrame:
             rows.append((-1 - int(pairs[0, 0] % blocks), pairs[:, 0], classes[:0], pairs[:, 1]))
         columns = [pa.array([row[0] for row in rows], pa.int32())]
         columns += [pa.array([row[i].tobytes() for row in rows], pa.binary()) for i in (1, 2, 3)]
-        return pa.record_batch(columns, names)
-
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, classes, nodes, size = [], [], [], 0
-        for batch in batches:
-            for _, _, texts in chunks(batch.column("text")):
-                grams, begins, sizes = shingle_sets(texts)
-                leading = leading_grams(grams, begins, sizes, shared.value)
-                keys.append(grams[leading])
-                classes.append(np.repeat(size_class(np.diff(begins)), np.diff(begins))[leading])
-                nodes.append(np.repeat(set_ids(grams, begins), np.diff(begins))[leading])
-                size += len(keys[-1])
-                if size >= HELD_GRAMS:
-                    yield ship(keys, classes, nodes)
-                    keys, classes, nodes, size = [], [], [], 0
-        if size:
-            yield ship(keys, classes, nodes)
+        return pa.table(columns, names)
+
+    def lead(shipment: pa.Table) -> pa.Table:
+        table = shipment.filter(shipment["nodes"].is_valid())
+        nodes = np.frombuffer(table["nodes"][0].as_buffer(), np.int64)
+        sizes = np.frombuffer(table["sizes"][0].as_buffer(), np.uint32).astype(np.int64)
+        rows = shipment.filter(shipment["grams"].is_valid())
+        if not len(rows):
+            return ship(np.zeros(0, np.uint64), np.zeros(0, np.uint8), nodes[:0])
+        grams = [_widened(x) for x in rows["grams"]]
+        owners = np.concatenate([_spread(x, len(own)) for x, own in zip(rows["owners"], grams, strict=True)])
+        holders = np.concatenate([np.frombuffer(x.as_buffer(), np.uint16) for x in rows["holders"]])
+        grams = np.concatenate(grams)
+        leading = leading_grams(owners, grams, holders, sizes)
+        return ship(grams[leading], size_class(sizes)[owners[leading]], nodes[owners[leading]])
 
     def connect(block: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in block["keys"]])
@@ -197,7 +255,8 @@ def candidate_edges(documents: DataFrame, cells: np.ndarray) -> DataFrame:
         pairs = np.stack((keys.view(np.int64), nodes), axis=1) if found else _chains(keys, classes, nodes)[0]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return documents.select("text").mapInArrow(lead, schema).groupBy("block").applyInArrow(connect, "a long, b long")
+    led = shared_grams(documents).groupBy("shipment").applyInArrow(lead, schema)
+    return led.groupBy("block").applyInArrow(connect, "a long, b long")
 
 
 def sets_in(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -226,7 +285,7 @@ def sets_in(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             for start, stop, texts in chunks(batch.column("text")):
-                grams, begins, _ = shingle_sets(texts)
+                grams, begins = shingle_sets(texts)
                 node = set_ids(grams, begins)
                 slot = mix(node.view(np.uint64)) % np.uint64(width * 8)
                 byte = shared.value[node % blocks, slot >> np.uint64(3)]
@@ -301,7 +360,7 @@ def _links(rows: DataFrame) -> DataFrame:
         for batch in batches:
             rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "own", "node")), strict=True))
             for start, stop, texts in chunks(batch.column("text")):
-                grams, begins, _ = shingle_sets(texts)
+                grams, begins = shingle_sets(texts)
                 for k, (*key, own, node) in enumerate(rows[start:stop]):
                     if key != block:
                         yield from solve(block, held)
@@ -326,14 +385,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop, texts in chunks(batch.column("text")):
-                grams, begins, _ = shingle_sets(texts)
+                grams, begins = shingle_sets(texts)
                 sizes = np.diff(begins)
                 ids = pa.array(set_ids(grams, begins), mask=sizes == 0)
                 yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), pa.array(sizes), ids], ["doc_id", "n_shingles", "node"])
 
     texts = documents.select("doc_id", "text")
     measured = stored(texts.mapInArrow(measure, extended(texts.select("doc_id"), "n_shingles long, node long")), "shingles")
-    blocks = connected(candidate_edges(texts, cell_counts(texts)))
+    blocks = connected(candidate_edges(texts))
     sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
     blocks = stored(blocks.join(sizes, "root"), "candidate_blocks")
 
