@@ -21,20 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.components import connected
 from itemflow.llm.counts import block_of, key_blocks
-from itemflow.llm.storage import extended, stored
+from itemflow.llm.storage import extended, stored, unused
 from itemflow.llm.text import BASE, Texts, chunks, mix, owner, windows
+from itemflow.operators.skew import salted_join
 
 WORDS = 5
 MIN_PERCENT = 80
 # Upper bytes of an n-gram's hash that stand for it while n-grams are counted.
 KEY_BYTES = 6
 # Documents in one block of a matrix product, and n-grams in one slice of it.
-BLOCK_DOCUMENTS = 2_500
+BLOCK_DOCUMENTS = 1_000
 SLICE_GRAMS = 2_048
 # N-grams of a block that are sorted at once; those of long texts take several turns.
 SORTED_GRAMS = 1_000_000
@@ -317,14 +318,11 @@ def _incidence(grams: np.ndarray, of: np.ndarray, n: int) -> Iterator[np.ndarray
         yield slice_
 
 
-def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np.ndarray:
-    """Edges that connect the sets of one block as all pairs of similar ones do.
-
-    With ``split``, only the sets before that place meet those from it on.
-    """
+def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int) -> np.ndarray:
+    """Edges that connect the sets before ``split`` and the similar ones from it on as all their pairs do."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    overlap = np.zeros((split or n, n - split), np.float32)
+    overlap = np.zeros((split, n - split), np.float32)
     turns = int(sizes.sum() // SORTED_GRAMS + 1)
     bounds = np.arange(1, turns, dtype=np.uint64) * np.uint64((2**64 - 1) // turns)
     cuts = np.stack([np.concatenate(([0], np.searchsorted(s, bounds), [len(s)])) for s in sets])
@@ -332,12 +330,11 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np
         low, high = cuts[:, turn], cuts[:, turn + 1]
         grams = np.concatenate([s[i:j] for s, i, j in zip(sets, low, high, strict=True)])
         for slice_ in _incidence(grams, np.repeat(np.arange(n), high - low), n):
-            overlap += slice_[: split or n] @ slice_[split:].T
+            overlap += slice_[:split] @ slice_[split:].T
     roots = np.arange(n)
     for a, row in enumerate(overlap):
-        after = split or a + 1
-        similar = (100 + MIN_PERCENT) * row[after - split :].astype(np.int64) >= MIN_PERCENT * (sizes[a] + sizes[after:])
-        met = roots[after:][similar]
+        similar = (100 + MIN_PERCENT) * row.astype(np.int64) >= MIN_PERCENT * (sizes[a] + sizes[split:])
+        met = roots[split:][similar]
         apart = met[met != roots[a]]
         if len(apart):
             roots[np.isin(roots, apart)] = roots[a]
@@ -345,33 +342,87 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], split: int = 0) -> np
     return np.stack((nodes[joined], nodes[roots[joined]]), axis=1)
 
 
+def _near_pivot(members: DataFrame) -> DataFrame:
+    """``root, node, near``: whether each member of a block is similar to the set in ``pivot``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, pivot = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            roots, near = batch.column("root").to_pylist(), []
+            for start, stop, texts in chunks(batch.column("text")):
+                grams, begins = shingle_sets(texts)
+                for k in range(stop - start):
+                    if roots[start + k] != root:
+                        root = roots[start + k]
+                        (_, _, text), = chunks(batch.column("pivot").slice(start + k, 1))
+                        pivot = shingle_sets(text)[0]
+                    own = grams[begins[k] : begins[k + 1]]
+                    both = len(np.intersect1d(own, pivot, assume_unique=True))
+                    near.append((100 + MIN_PERCENT) * both >= MIN_PERCENT * (len(own) + len(pivot)))
+            yield pa.record_batch([batch.column("root"), batch.column("node"), pa.array(near, pa.bool_())], ["root", "node", "near"])
+
+    return members.select("root", "node", "text", "pivot").mapInArrow(compare, "root long, node long, near boolean")
+
+
 def _links(rows: DataFrame) -> DataFrame:
-    """Edges ``a, b`` of all blocks, given ``root, i, j, own, node, text`` with each block's rows together, part ``i`` first."""
+    """Edges ``a, b`` of all blocks, given ``root, i, j, side, node, text`` with each block's rows together, side 0 first."""
 
-    def solve(block: list, held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        if len(held) > 1:
-            own, nodes, sets = zip(*held, strict=True)
-            _, i, j = block
-            pairs = block_links(np.array(nodes), list(sets), own.count(i) if i != j else 0)
+    def solve(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if held:
+            side, nodes, sets = zip(*held, strict=True)
+            pairs = block_links(np.array(nodes), list(sets), side.count(0))
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, []
         for batch in batches:
-            rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "own", "node")), strict=True))
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("root", "i", "j", "side", "node")), strict=True))
             for start, stop, texts in chunks(batch.column("text")):
                 grams, begins = shingle_sets(texts)
-                for k, (*key, own, node) in enumerate(rows[start:stop]):
+                for k, (*key, side, node) in enumerate(rows[start:stop]):
                     if key != block:
-                        yield from solve(block, held)
+                        yield from solve(held)
                         block, held = key, []
                     # A copy, so that the n-grams of the other texts can be freed.
-                    held.append((own, node, grams[begins[k] : begins[k + 1]].copy()))
-        yield from solve(block, held)
+                    held.append((side, node, grams[begins[k] : begins[k + 1]].copy()))
+        yield from solve(held)
 
     return rows.mapInArrow(links, "a long, b long")
 
 
+def similar_sets(members: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that connect the sets of each block as all pairs of similar ones do.
+
+    ``members`` has ``root, node, text``, where ``root`` is a node of the block.
+    All sets are compared with that one first. Those similar to it need no
+    comparison among each other, so only the rest meets the whole block, part
+    by part. A large group of copies of one text costs one comparison for each.
+    """
+    pivots = members.where("node = root").select("root", F.col("text").alias("pivot"))
+    met = stored(_near_pivot(salted_join(members.where("node <> root"), pivots, "root", spread_by="node")), "near_pivots")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias(name))
+
+    far = met.where("not near").select("root", "node")
+    sizes = parts(far, "i_parts").join(parts(met, "j_parts"), "root")
+    left = members.join(sizes, "root")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.hash("node"), F.col(of))
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    rest = left.join(far, ["root", "node"], "left_semi").select(
+        "root", part("i_parts").alias("i"), every("j_parts").alias("j"), F.lit(0).alias("side"), "node", "text"
+    )
+    whole = left.select("root", every("i_parts").alias("i"), part("j_parts").alias("j"), F.lit(1).alias("side"), "node", "text")
+    order = ["root", "i", "j"]
+    dealt = rest.union(whole).repartition(key_blocks(members.sparkSession) // 4, *order).sortWithinPartitions(*order, "side")
+    return _links(dealt).union(met.where("near").select("node", "root"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row ``doc_id, n_shingles, component_id`` for each document.
 
@@ -392,17 +443,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     texts = documents.select("doc_id", "text")
     measured = stored(texts.mapInArrow(measure, extended(texts.select("doc_id"), "n_shingles long, node long")), "shingles")
-    blocks = connected(candidate_edges(texts))
-    sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("parts"))
-    blocks = stored(blocks.join(sizes, "root"), "candidate_blocks")
-
-    full = sets_in(texts, blocks).join(blocks, "node").dropDuplicates(["node"])
-    own = F.pmod(F.hash("node"), F.col("parts"))
-    # A part meets itself and every other part once.
-    full = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    full = full.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "text")
-    dealt = full.repartition(key_blocks(documents.sparkSession) // 4, "root", "i", "j").sortWithinPartitions("root", "i", "j", "own")
-    roots = connected(_links(dealt)).withColumnRenamed("root", "linked")
+    blocks = stored(connected(candidate_edges(texts)), "candidate_blocks")
+    members = stored(sets_in(texts, blocks).join(blocks, "node").dropDuplicates(["node"]), "candidate_sets")
+    roots = connected(similar_sets(members)).withColumnRenamed("root", "linked")
 
     grouped = measured.join(roots, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
     grouped = stored(grouped, "linked_documents")
@@ -419,9 +462,15 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     A null id comes after all others. Of rows with the same id in one group, one
     is kept; rows in different groups are kept whether or not their ids differ.
     """
-    numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    # The row number makes every row's key its own.
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicates(numbered.select(key.alias("doc_id"), "text"))
-    kept = groups.where("component_id = doc_id").select("doc_id._row")
-    return numbered.join(stored(kept, "kept_documents"), "_row", "left_semi").drop("_row")
+    # Rows with equal ids and texts share a key, which takes less room than a copy of the texts.
+    name = unused(documents, "key")
+    text = [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")]
+    keyed = documents.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *text))
+    groups = near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"))
+    kept = groups.where("component_id = doc_id").groupBy(F.col("doc_id").alias(name)).agg(
+        ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("several")
+    )
+    kept = stored(kept, "kept_documents")
+    once = keyed.join(kept.where("not several"), name, "left_semi")
+    repeated = keyed.join(kept.where("several"), name, "left_semi").dropDuplicates([name])
+    return once.union(repeated).drop(name)

@@ -38,3 +38,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 def extended(df: DataFrame, added: str) -> StructType:
     """The schema of ``df`` with more columns after it, given as ``name type, ...``."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has such a column in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -81,6 +81,19 @@ def test_near_duplicates_match_all_pairs(documents):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_links_within_one_large_block_match_all_pairs(spark, monkeypatch):
+    # Chains of edited copies: many are too far from any one text of their block, but near to another.
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 4)
+    rng = random.Random(8)
+    words = rng.choices([f"w{i}" for i in range(5000)], k=120)
+    texts = []
+    for _ in range(40):
+        words = list(words)
+        words[rng.randrange(120)] = f"new{len(texts)}"
+        texts.append(" ".join(words if len(texts) % 9 else rng.choices(words, k=120)))
+    test_near_duplicates_match_all_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+
+
 def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
     rows = [
         (None, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (7, "m n o p q r"), (7, "m n o p q r"),
