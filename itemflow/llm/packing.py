@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from itemflow.llm.storage import stored
 from itemflow.llm.text import chunks
-from itemflow.llm.tokenize import worker_tokenizer
+from itemflow.llm.tokenize import worker_encoder
 
 LENGTH = 2048
 END_ID = 0
-TEXTS = 256
 
 
 def cut_pieces(tokens: int, length: int) -> Iterator[tuple[int, int]]:
@@ -46,27 +45,25 @@ def tokenized_pieces(documents: DataFrame, definition: str, length: int = LENGTH
     A document is the ids of its ``text`` (a null counts as empty) and one end id.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
-            for first, stop, _ in chunks(batch.column("text")):
-                for row in range(first, stop, TEXTS):
-                    part = batch.slice(row, min(TEXTS, stop - row))
-                    owners, rows = [], []
-                    texts = [text or "" for text in part.column("text").to_pylist()]
-                    for k, ids in enumerate(tokenizer.encode(texts)):
-                        ids += end
-                        for n, (start, size) in enumerate(cut_pieces(len(ids) // 4, length)):
-                            owners.append(k)
-                            rows.append((n, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)])))
-                    numbers = np.array(rows, np.int64)
-                    yield pa.record_batch(
-                        [part.column("doc_id").take(pa.array(owners)), pa.array(numbers[:, 0].astype(np.int32))]
-                        + [pa.array(numbers[:, i]) for i in (1, 2, 3)],
-                        ["doc_id", "piece", "start", "length", "ids_crc32"],
-                    )
+            for row, _, texts in chunks(batch.column("text")):
+                ids, counts = encoder.encode(texts)
+                # Every document ends with one more id.
+                whole = np.full(len(ids) + len(counts), END_ID, "<u4")
+                whole[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+                body, at, rows = memoryview(whole).cast("B"), 0, []
+                for k, count in enumerate((counts + 1).tolist()):
+                    for n, (start, size) in enumerate(cut_pieces(count, length)):
+                        rows.append((row + k, n, start, size, zlib.crc32(body[4 * (at + start) : 4 * (at + start + size)])))
+                    at += count
+                owner, number, *numbers = np.array(rows, np.int64).T
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(pa.array(owner)), pa.array(number.astype(np.int32)), *map(pa.array, numbers)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"

@@ -112,10 +112,11 @@ def owner(first: np.ndarray) -> np.ndarray:
 
 def distinct_per_text(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
     """Number of distinct hashes in each text."""
-    keys = np.sort((text_of.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)))
+    keys = mix(hashes ^ mix(text_of.astype(np.uint64)))
+    order = np.argsort(keys)
     fresh = np.ones(len(keys), bool)
-    fresh[1:] = keys[1:] != keys[:-1]
-    return np.bincount((keys[fresh] >> np.uint64(40)).astype(np.int64), minlength=texts)
+    fresh[1:] = keys[order[1:]] != keys[order[:-1]]
+    return np.bincount(text_of[order[fresh]], minlength=texts)
 
 
 def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Texts]]:

@@ -1,8 +1,8 @@
-"""Token ids of many texts, with the ids of words that come back kept at hand.
+"""Token ids of many texts at once, with the ids of words that come back kept at hand.
 
-The byte-level tokenizer never joins characters across the pieces that its
-split pattern makes, so a text's ids are those of its pieces in a row. Each
-worker remembers the ids of pieces and of whole words.
+The byte-level tokenizer starts a new piece at every space before a visible
+character, and joins nothing across pieces. So texts may be cut there, and each
+distinct part of a chunk is looked up or encoded just once.
 """
 
 from __future__ import annotations
@@ -10,13 +10,19 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import regex
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# The split pattern of byte-level tokenizers.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Entries kept by a worker before it starts afresh.
-MAX_CACHED = 1_500_000
+from itemflow.llm.text import Texts
+
+# Parts and ids kept by a worker before it starts afresh.
+MAX_PARTS = 1_500_000
+MAX_IDS = 1 << 24
+
+# Bytes after a space at which a text may be cut: neither white space nor the first byte of a wide one.
+VISIBLE = np.ones(256, bool)
+VISIBLE[:33] = False
+VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,59 +32,77 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-class WordTokenizer:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class TextEncoder:
+    """Encodes texts just as the tokenizer does one by one, added tokens in them included."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        # The text of a special token is ordinary text here.
-        self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}
-
-    def _learn(self, texts: list[str], known: dict[str, bytes]) -> None:
-        """Put the ids of each text into ``known``, piece by piece."""
-        split = [PIECES.findall(text) for text in texts]
-        fresh = list({piece for parts in split for piece in parts}.difference(self.pieces))
-        for piece, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-            self.pieces[piece] = np.array(found.ids, "<u4").tobytes()
-        known.update((text, b"".join(map(self.pieces.__getitem__, parts))) for text, parts in zip(texts, split, strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        if len(self.words) + len(self.pieces) > MAX_CACHED:
-            self.words.clear()
-            self.pieces.clear()
-        split = [text.split(" ") for text in texts]
-        fresh = {word for first, *rest in split for word in rest}.difference(self.words)
-        # A space before a visible character always starts a piece, so the text may be cut there.
-        # The other spaces belong to a longer run: None stands for what follows them.
-        visible = [word for word in fresh if word and not word[0].isspace()]
-        self.words.update(dict.fromkeys(fresh))
-        spaced: dict[str, bytes] = {}
-        self._learn([" " + word for word in visible], spaced)
-        self.words.update((word[1:], ids) for word, ids in spaced.items())
-        found: list[bytes | None] = []
-        for _, *rest in split:
-            try:
-                found.append(b"".join(map(self.words.__getitem__, rest)))
-            except TypeError:
-                found.append(None)
-        alone: dict[str, bytes] = {}
-        self._learn([text if ids is None else parts[0] for text, parts, ids in zip(texts, split, found, strict=True)], alone)
-        return [
-            alone[text] if ids is None else alone[parts[0]] + ids
-            for text, parts, ids in zip(texts, split, found, strict=True)
-        ]
-
-
-_workers: dict[int, WordTokenizer] = {}
-
-
-def worker_tokenizer(definition: str) -> WordTokenizer:
-    """This worker process's tokenizer for a definition, made once."""
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.begins, self.sizes = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def _look_up(self, parts: list[bytes]) -> np.ndarray:
+        """The place of each part in the tables, where new ones are added."""
+        fresh = [part for part in parts if part not in self.places]
+        found = self.tokenizer.encode_batch([part.decode() for part in fresh], add_special_tokens=False)
+        encoded = [encoding.ids for encoding in found]
+        sizes = np.array([len(ids) for ids in encoded], np.int64)
+        first, end = len(self.places), self.used + int(sizes.sum())
+        self.places.update(zip(fresh, range(first, first + len(fresh)), strict=True))
+        while len(self.sizes) < len(self.places):
+            self.begins, self.sizes = (np.concatenate((x, np.zeros_like(x))) for x in (self.begins, self.sizes))
+        while len(self.ids) < end:
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        self.sizes[first : len(self.places)] = sizes
+        self.begins[first : len(self.places)] = self.used + np.cumsum(sizes) - sizes
+        self.ids[self.used : end] = np.fromiter((i for ids in encoded for i in ids), np.uint32, end - self.used)
+        self.used = end
+        return np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Where parts begin. A text that holds an added token stays whole."""
+        data, offsets = texts.data, texts.offsets
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[: len(data) - 1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+        body = data.tobytes()
+        for token in self.added:
+            at = body.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, side="right"))
+                cuts[offsets[text - 1] : offsets[text]] = False
+                at = body.find(token, int(offsets[text]))
+        cuts[offsets] = True
+        return np.flatnonzero(cuts[:-1])
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the number of ids of each."""
+        if not len(texts.data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        if len(self.places) > MAX_PARTS or self.used > MAX_IDS:
+            self._forget()
+        starts = self._cuts(texts)
+        bounds = np.append(starts, len(texts.data))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(texts.data))]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        place = self._look_up(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        sizes = self.sizes[place]
+        total = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.begins[place] - (total - sizes), sizes) + np.arange(total[-1])]
+        ends = np.concatenate(([0], total))[np.searchsorted(starts, texts.offsets)]
+        return ids, np.diff(ends)
+
+
+_workers: dict[int, TextEncoder] = {}
+
+
+def worker_encoder(definition: str) -> TextEncoder:
+    """This worker process's encoder for a tokenizer's definition, made once."""
     key = hash(definition)
     if key not in _workers:
-        _workers[key] = WordTokenizer(definition)
+        _workers[key] = TextEncoder(definition)
     return _workers[key]

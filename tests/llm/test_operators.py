@@ -8,12 +8,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from itemflow.llm import jaccard, language_model, packing, pii, quality, queries, substrings, warc
 from itemflow.llm.decontaminate import find_benchmark
+from itemflow.llm.text import distinct_per_text
 from itemflow.llm.tokenize import read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,6 +51,12 @@ def test_counts_of_repeated_words_and_lines(spark):
     assert not any(r.kept for r in judged.collect())
 
 
+def test_hashes_that_differ_in_their_lowest_bits_are_distinct():
+    hashes = np.arange(1000, dtype=np.uint64) + np.uint64(2**63)
+    assert distinct_per_text(np.tile(hashes, 2), np.repeat([0, 2], 1000), 3).tolist() == [1000, 0, 1000]
+    assert distinct_per_text(np.repeat(hashes, 2), np.zeros(2000, np.int64), 1).tolist() == [1000]
+
+
 def test_first_words_count_after_texts_without_words(spark):
     item = "k l m n o p q r s t"
     rows = [(0, None), (1, "a b c a b c"), (2, "v w x y z"), (3, "V w x y z"), (4, item)]
