@@ -49,7 +49,7 @@ class TextEncoder:
     def _look_up(self, parts: list[bytes]) -> np.ndarray:
         """The place of each part in the tables, where new ones are added."""
         fresh = [part for part in parts if part not in self.places]
-        found = self.tokenizer.encode_batch([part.decode() for part in fresh], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([part.decode() for part in fresh], add_special_tokens=False)
         encoded = [encoding.ids for encoding in found]
         sizes = np.array([len(ids) for ids in encoded], np.int64)
         first, end = len(self.places), self.used + int(sizes.sum())
