@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.align import MATCH, smith_waterman
-from itemflow.llm.storage import extended
+from itemflow.llm.storage import extended, own_columns
 from itemflow.llm.text import Texts, chunks, owner, windows
 
 SEED_WORDS = 3
@@ -158,6 +158,7 @@ def overlaps(texts: Texts, seeds: Seeds, min_score: float) -> list[list[dict]]:
     ]
 
 
+@own_columns("doc_id", "text")
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``overlaps`` to each document: the benchmark items that its text holds.
 

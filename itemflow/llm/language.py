@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.storage import extended
+from itemflow.llm.storage import extended, own_columns
 from itemflow.llm.text import Texts, chunks
 
 MAX_GRAM = 4
@@ -129,6 +129,7 @@ def fit_language(labelled: DataFrame, max_labelled: int = MAX_LABELLED, landmark
     return LanguageModel(names, points, weights.astype(np.float32))
 
 
+@own_columns("doc_id", "text")
 def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to each document, judged by its text alone.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.counts import block_of, key_blocks, merged, packed_counts
-from itemflow.llm.storage import extended, stored
+from itemflow.llm.storage import extended, own_columns, stored
 from itemflow.llm.text import BASE, chunks, mix
 
 END = mix(np.array([0x454E44], np.uint64))[0]
@@ -243,6 +243,7 @@ def joined_levels(answers: pa.Array, stops: np.ndarray) -> np.ndarray:
     return levels
 
 
+@own_columns("doc_id", "text")
 def score_texts(documents: DataFrame, model: PairModel, rare: DataFrame) -> DataFrame:
     """Score each document's whole ``text`` with a fitted model; a null counts as an empty text.
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from itemflow.llm.storage import extended
+from itemflow.llm.storage import extended, own_columns
 from itemflow.llm.text import chunks, mix, owner, windows
 
 # The shortest run, in words and in periods.
@@ -145,6 +145,7 @@ def _repetitive(ids: np.ndarray, first: np.ndarray, stretch: int) -> np.ndarray:
     return found
 
 
+@own_columns("doc_id", "text")
 def find_periodic_runs(documents: DataFrame, min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> DataFrame:
     """Add the periodic runs of each ``text``, and the text with each run cut to one period.
 

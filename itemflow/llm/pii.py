@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.storage import own_columns
+
 # How far before a match context words count, in characters.
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.8
@@ -154,6 +156,7 @@ def _spans(text: Column, matches: Column, rank: int, kind: Kind) -> Column:
     return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda state: state["found"])).otherwise(none)
 
 
+@own_columns("doc_id", "text")
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``spans``: every span of personal data in ``text``, by start and then kind.
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.storage import extended
+from itemflow.llm.storage import extended, own_columns
 from itemflow.llm.text import WHITE, Texts, chunks, distinct_per_text, mix, owner, windows
 from itemflow.llm.trees import Trees, fit_trees
 
@@ -143,6 +143,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
     return fit_trees(x, found["quality"].to_numpy().astype(float), np.array(list(FEATURES.values())))
 
 
+@own_columns("doc_id", "text")
 def judge_quality(documents: DataFrame, trees: Trees | None, min_score: float = MIN_SCORE) -> DataFrame:
     """Add the five counts, ``base_failed``, ``score`` and ``kept`` to each document.
 

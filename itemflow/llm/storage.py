@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from itemflow.session import new_run_dir
@@ -46,3 +50,33 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def packed(rows: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own`` as they are, and all others in one struct, where no name can clash with theirs."""
+    others = [c for c in rows.columns if c not in own]
+    if not others:
+        return rows
+    return rows.select(*[c for c in rows.columns if c in own], F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
+
+
+def unpacked(rows: DataFrame, names: list[str], added: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``names`` of rows that were packed, then those that were ``added`` since, which replace others."""
+    inside = rows.schema["others"].dataType.names if "others" in rows.columns else []
+    old = [F.col(f"others.`{c}`") if c in inside else F.col(f"`{c}`") for c in names if c not in added]
+    return rows.select(*old, *added)
+
+
+def own_columns(*own: str) -> Callable:
+    """Make an operator that adds columns safe for inputs with any columns beside its ``own``."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+            inside = packed(rows, *own)
+            found = operator(inside, *args, **kwargs)
+            return unpacked(found, rows.columns, tuple(c for c in found.columns if c not in inside.columns))
+
+        return run
+
+    return wrap

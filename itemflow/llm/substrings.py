@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.counts import block_of, key_blocks, merged, packed_counts
-from itemflow.llm.storage import extended
+from itemflow.llm.storage import extended, own_columns
 from itemflow.llm.text import Texts, chunks, mix
 
 WINDOW = 200
@@ -257,6 +257,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     return packed.withColumn("block", group).groupBy("block").applyInArrow(settle, "key long, start long, stop long")
 
 
+@own_columns("doc_id", "text")
 def drop_repeated_bytes(documents: DataFrame) -> DataFrame:
     """Cut every byte that a repeated 200-byte string covers out of each ``text``.
 

@@ -11,6 +11,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.storage import own_columns
+
 ALLOW, BLOCK = "allow", "block"
 # (host, path, verdict): a rule covers its host with all subdomains, below its path.
 RULES = (
@@ -85,6 +87,7 @@ def fit_urls(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LogisticR
         rows.unpersist()
 
 
+@own_columns("page_id", "url")
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel | None, rules=RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each row by its ``url``.
 
