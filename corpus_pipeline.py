@@ -9,14 +9,14 @@ from itemflow.llm.jaccard import drop_near_duplicates
 from itemflow.llm.packing import pack_documents
 from itemflow.llm.pii import find_personal_data, mask_personal_data
 from itemflow.llm.quality import fit_quality, judge_quality
-from itemflow.llm.storage import read_corpus, stored
+from itemflow.llm.storage import packed, read_corpus, stored, unpacked
 from itemflow.llm.tokenize import read_tokenizer
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     trees = fit_quality(docs, read_corpus(spark, sf_dir, "labels"))
-    return judge_quality(docs, trees).where("kept").select(*docs.columns)
+    return unpacked(judge_quality(packed(docs, "doc_id", "text"), trees).where("kept"), docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark")).select(*docs.columns)
+    return unpacked(drop_contaminated(packed(docs, "doc_id", "text"), read_corpus(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by marks."""
-    return mask_personal_data(find_personal_data(docs)).select(*docs.columns)
+    return unpacked(mask_personal_data(find_personal_data(packed(docs, "doc_id", "text"))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
