@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.stamps import local_stamp
 from itemflow.operators.dedupe import dedupe_deliveries
-from itemflow.operators.patches import latest_patches, valid_patches
+from itemflow.operators.patches import counted_keys, latest_patches, valid_patches
 from itemflow.operators.skew import salted_join
 from itemflow.operators.validate import validate_patches
 from itemflow.schema import ITEM_COLUMNS, KEY
@@ -61,4 +61,4 @@ def retired_patches(table: DataFrame, patches: DataFrame) -> DataFrame:
         .when(won, "folded")
         .otherwise("superseded")
     )
-    return salted_join(checked, rows, KEY, "left").select("seq", KEY, fate.alias("fate"), "status", "updated_at")
+    return salted_join(checked, rows, KEY, "left", counted=counted_keys(patches)).select("seq", KEY, fate.alias("fate"), "status", "updated_at")

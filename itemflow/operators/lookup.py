@@ -1,7 +1,8 @@
 """Key lookups: one key, many keys, and the keys that match nothing.
 
 Keys compare as exact strings: case, spaces, leading zeros and Unicode all
-count, so ``"01"`` never finds ``"1"``.
+count, so ``"01"`` never finds ``"1"``. ``partitions`` and ``counted`` are those of
+``salted_join``.
 """
 
 from __future__ import annotations
@@ -19,24 +20,26 @@ def get_item(items: DataFrame, item_id: str, key: str = KEY) -> DataFrame:
 
 
 def get_items(
-    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None
+    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Each request whose key exists, with the stored row's columns; other requests drop out."""
-    return salted_join(requests, items, key, "inner", spread_by=spread_by, partitions=partitions)
+    return salted_join(requests, items, key, "inner", spread_by=spread_by, partitions=partitions, counted=counted)
 
 
 def missing_keys(
-    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None
+    items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Requests whose key matches no stored row; with ``get_items`` they split the requests."""
-    return salted_join(requests, items.select(key), key, "left_anti", spread_by=spread_by, partitions=partitions)
+    return salted_join(requests, items.select(key), key, "left_anti", spread_by=spread_by, partitions=partitions, counted=counted)
 
 
 def mark_known(
     items: DataFrame, requests: DataFrame, key: str = KEY, spread_by: str = "seq", partitions: int | None = None,
-    carry: tuple[str, ...] = (),
+    carry: tuple[str, ...] = (), counted: DataFrame | None = None,
 ) -> DataFrame:
     """Requests with a boolean ``known`` column (the key exists) and any ``carry`` columns of the row."""
     table = items.select(key, *[F.col(c).alias(f"_stored_{c}") for c in carry], F.lit(True).alias("known"))
-    joined = salted_join(requests, table, key, "left", spread_by=spread_by, partitions=partitions)
+    joined = salted_join(requests, table, key, "left", spread_by=spread_by, partitions=partitions, counted=counted)
     return joined.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))

@@ -27,6 +27,11 @@ def valid_patches(patches: DataFrame) -> DataFrame:
     return accepted(validate_patches(patches)).select("seq", "ts", KEY, "status")
 
 
+def counted_keys(patches: DataFrame) -> DataFrame:
+    """The key of every distinct request, valid or not, which takes no parsing to count."""
+    return dedupe_deliveries(patches.select("seq", KEY))
+
+
 def latest_patches(valid: DataFrame, key: str = KEY) -> DataFrame:
     """The winning valid patch of every key: ``item_id, seq, ts, status``.
 
@@ -92,7 +97,7 @@ def update_status(
 def missing_patch_keys(items: DataFrame, patches: DataFrame, partitions: int | None = None) -> DataFrame:
     """Valid patches, one per seq, whose key matches no stored key."""
     valid = dedupe_deliveries(valid_patches(patches))
-    return missing_keys(items, valid.select("seq", KEY), partitions=partitions).select("seq", KEY)
+    return missing_keys(items, valid.select("seq", KEY), partitions=partitions, counted=counted_keys(patches)).select("seq", KEY)
 
 
 def patch_outcomes(items: DataFrame, patches: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def patch_outcomes(items: DataFrame, patches: DataFrame, partitions: int | None
     stored keys only, never on other patches.
     """
     checked = validate_patches(dedupe_deliveries(patches))
-    marked = mark_known(items, checked, partitions=partitions)
+    marked = mark_known(items, checked, partitions=partitions, counted=counted_keys(patches))
     valid = F.size("errors") == 0
     outcome = F.when(~valid, F.lit("invalid")).when(~F.col("known"), F.lit("not_found")).otherwise(F.lit("applied"))
     applied = outcome == "applied"
@@ -144,7 +149,8 @@ def status_history(
     key's previous block from a small per-block table.
     """
     applied = (
-        mark_known(items, dedupe_deliveries(valid_patches(patches)), partitions=partitions, carry=("status",))
+        mark_known(items, dedupe_deliveries(valid_patches(patches)), partitions=partitions, carry=("status",),
+                   counted=counted_keys(patches))
         .where(F.col("known"))
         .withColumn("_block", F.floor(F.col("seq") / F.lit(seq_block)))
     )

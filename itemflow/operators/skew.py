@@ -49,15 +49,17 @@ def salted_join(
     how: str = "inner",
     spread_by: str = "seq",
     partitions: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``requests.join(table, key, how)`` with hot request keys spread over salts.
 
     ``how`` is one of inner, left, left_semi or left_anti: joins that keep
     request rows, so copying table rows per salt never doubles a result.
     ``spread_by`` picks each request's salt; ``table`` should hold each key
-    at most once.
+    at most once. Hot keys are found among ``counted``, which holds the keys of
+    the same requests where that is cheaper to read than ``requests``.
     """
-    hot = F.broadcast(hot_keys(requests, key, partitions).select(key, F.col("salts").alias("_salts")))
+    hot = F.broadcast(hot_keys(requests if counted is None else counted, key, partitions).select(key, F.col("salts").alias("_salts")))
     salted_requests = requests.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
