@@ -406,7 +406,7 @@ def similar_sets(members: DataFrame) -> DataFrame:
 
     far = met.where("not near").select("root", "node")
     sizes = parts(far, "i_parts").join(parts(met, "j_parts"), "root")
-    left = members.join(sizes, "root")
+    left = salted_join(members, sizes, "root", spread_by="node")
 
     def part(of: str) -> Column:
         return F.pmod(F.hash("node"), F.col(of))
