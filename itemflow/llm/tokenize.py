@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from itemflow.llm.text import Texts
 
 # Parts and ids kept by a worker before it starts afresh.
-MAX_PARTS = 1_500_000
+MAX_PARTS = 750_000
 MAX_IDS = 1 << 24
 
 # Bytes after a space at which a text may be cut: neither white space nor the first byte of a wide one.
