@@ -1,13 +1,16 @@
 """Token ids of many texts at once, with the ids of words that come back kept at hand.
 
 The byte-level tokenizer starts a new piece at every space before a visible
-character, and joins nothing across pieces. So texts may be cut there, and each
-distinct part of a chunk is looked up or encoded just once.
+character and wherever letters, digits and signs meet, and joins nothing across
+pieces. So texts may be cut there, and each distinct part of a chunk is looked
+up or encoded just once. A part that is a single word goes straight to the
+tokenizer's model, as there is nothing left to split.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,22 @@ VISIBLE = np.ones(256, bool)
 VISIBLE[:33] = False
 VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
+# Kinds of ASCII bytes: 1 letters, 2 digits, 3 signs, 4 the apostrophe, 5 space and line feed; 0 is any other byte.
+KIND = np.zeros(256, np.uint8)
+KIND[33:127] = 3
+KIND[48:58] = 2
+KIND[65:91] = KIND[97:123] = 1
+KIND[39] = 4
+KIND[[10, 32]] = 5
+
+# Whether a piece always ends between two kinds. An apostrophe may begin a piece such as 's.
+ENDS = np.zeros((6, 6), bool)
+ENDS[1:5, 1:] = ~np.eye(5, dtype=bool)[:4]
+ENDS[3, 4] = ENDS[4, 1:4] = False
+
+# How the byte-level alphabet writes a space.
+SPACE = "\u0120"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a tokenizer file; by default of that in the folder that ``TOKENIZER_DIR`` names."""
@@ -38,7 +57,9 @@ class TextEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_words = any(token.strip().isalpha() for token in self.added)
         self._forget()
 
     def _forget(self) -> None:
@@ -46,12 +67,22 @@ class TextEncoder:
         self.begins, self.sizes = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
+    def _encode_parts(self, parts: list[bytes]) -> list[list[int]]:
+        """The ids of each part."""
+        # For bytes, only A-Z and a-z are letters.
+        words = [not self.added_words and part.removeprefix(b" ").isalpha() for part in parts]
+        others = [part.decode() for part, word in zip(parts, words, strict=True) if not word]
+        found = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [token.id for token in self.model.tokenize(part.decode().replace(" ", SPACE))] if word else next(found).ids
+            for part, word in zip(parts, words, strict=True)
+        ]
+
     def _look_up(self, parts: list[bytes]) -> np.ndarray:
         """The place of each part in the tables, where new ones are added."""
         fresh = [part for part in parts if part not in self.places]
-        found = self.tokenizer.encode_batch_fast([part.decode() for part in fresh], add_special_tokens=False)
-        encoded = [encoding.ids for encoding in found]
-        sizes = np.array([len(ids) for ids in encoded], np.int64)
+        encoded = self._encode_parts(fresh)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first, end = len(self.places), self.used + int(sizes.sum())
         self.places.update(zip(fresh, range(first, first + len(fresh)), strict=True))
         while len(self.sizes) < len(self.places):
@@ -60,7 +91,7 @@ class TextEncoder:
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
         self.sizes[first : len(self.places)] = sizes
         self.begins[first : len(self.places)] = self.used + np.cumsum(sizes) - sizes
-        self.ids[self.used : end] = np.fromiter((i for ids in encoded for i in ids), np.uint32, end - self.used)
+        self.ids[self.used : end] = np.fromiter(chain.from_iterable(encoded), np.uint32, end - self.used)
         self.used = end
         return np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))
 
@@ -69,6 +100,11 @@ class TextEncoder:
         data, offsets = texts.data, texts.offsets
         cuts = np.zeros(len(data) + 1, bool)
         cuts[: len(data) - 1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+        kinds = KIND[data]
+        seen = (kinds > 0) & (kinds < 5)
+        cuts[1 : len(data)] |= ENDS[kinds[:-1], kinds[1:]]
+        # A line feed alone between visible characters is a piece of its own.
+        cuts[2 : len(data)] |= seen[:-2] & (data[1:-1] == 10) & seen[2:]
         body = data.tobytes()
         for token in self.added:
             at = body.find(token)
@@ -89,7 +125,7 @@ class TextEncoder:
         bounds = np.append(starts, len(texts.data))
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(texts.data))]
         parts = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        place = self._look_up(parts.dictionary.to_pylist())[parts.indices.to_numpy()]
+        place = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()]
         sizes = self.sizes[place]
         total = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.begins[place] - (total - sizes), sizes) + np.arange(total[-1])]

@@ -6,11 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from itemflow.llm.packing import pack_documents
-from itemflow.llm.tokenize import read_tokenizer
+from itemflow.llm.text import chunks
+from itemflow.llm.tokenize import TextEncoder, read_tokenizer
 
 ODD = [
     None, "", " ", "  a", "a  b", "a \n b", "a b c", "  x", "it's 's  don't ", "a  b  c", "　 こ 　d",
@@ -53,3 +55,24 @@ def test_pieces_hold_the_ids_of_the_plain_tokenizer(spark, tokenizer):
 
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id int, text string"), read_tokenizer()).count() == 0
+
+
+def test_words_beside_any_signs_keep_their_ids(tokenizer):
+    rng = random.Random(3)
+    bits = ["a", "Word", " ", "  ", "\n", "\n\n", "\r\n", "\t", "'", "'s", "'ll", "''", "12", "é", "e\u0301", ".", ",", "(", "_", "\u00b2",
+            "<|endoftext|>", "\u65e5\u672c", "\u3000", "\u00a0", "\x0b", "\x1d", "\x7f", "\x00"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(5000)]
+    encoder = TextEncoder(read_tokenizer())
+    (_, _, chunk), = chunks(pa.array(texts))
+    ids, counts = encoder.encode(chunk)
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = TextEncoder(read_tokenizer())
+    words, signs = ["dam", "lock", "quay", "weir"], [".", ",", ";", "!", ")", ".\n", "\n"]
+    (_, _, chunk), = chunks(pa.array([f"so {word}{sign}{word}" for word in words for sign in signs]))
+    encoder.encode(chunk)
+    # The first word, each other word with and without a space before it, five signs and the line feed.
+    assert len(encoder.places) == 1 + 2 * len(words) + 6
