@@ -94,7 +94,9 @@ def _summed(points: DataFrame, count: Callable[[np.ndarray], np.ndarray], kind:
     # Whole numbers add up exactly, beyond 64 bits too.
     value = F.col("value").cast("decimal(20,0)") if kind == "long" else F.col("value")
     totals = points.mapInArrow(add, f"size int, at int, value {kind}").groupBy("size", "at").agg(F.sum(value).alias("value"))
-    return {(r.size, r.at): r.value for r in totals.toLocalIterator()}
+    # All at once: an iterator over the rows would run one job for each partition, one after another.
+    sizes, places, values = (column.to_pylist() for column in totals.toArrow().columns)
+    return dict(zip(zip(sizes, places), values))
 
 
 def _moments(x: np.ndarray) -> np.ndarray:

@@ -97,3 +97,24 @@ def test_whitening_of_odd_rows(spark):
     # A single distinct vector has no variance.
     assert [tuple(r) for r in whiten(points, model).collect()] == [(1, [128, -1], [None, None], 0)] * 2
     assert fit_whitening(points.limit(0)) is None and whiten(points, None).count() == 0
+
+
+def test_fitting_runs_as_many_jobs_for_any_number_of_partitions(spark):
+    points = spark.range(50).select(F.array("id", F.col("id") * F.col("id") % 7).alias("x"))
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    kept = {name: spark.conf.get(name) for name in settings}
+    jobs = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (2, 12):
+            group = f"whitening over {partitions} partitions"
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.sparkContext.setJobGroup(group, group)
+            assert fit_whitening(points).n == 50
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert 0 < jobs[1] == jobs[0]
